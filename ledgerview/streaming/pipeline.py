@@ -3,20 +3,27 @@
 Three stages, each a streaming query with its own checkpoint, chained through
 append-only parquet tables (file sinks are exactly-once via their commit log):
 
-1. **presence** (one query per input): events are filtered on identity columns
+1. **periods** (one query per input): events are filtered on identity columns
    (segment, dates) and grouped by row identity in ``applyInPandasWithState``;
-   the query appends ``w = +1/-1`` whenever an identity's presence flips. Late,
-   out-of-order, repeated and redelivered events are absorbed here.
-2. **line deltas**: the three presence streams are inner-joined on the foreign
-   keys with no watermark (the state store keeps every row, so children wait for
-   late parents indefinitely) and ``w`` is the product of the three weights. A
-   stream-stream join emits every matching combination exactly once, so per pair
-   the weights sum to 1 exactly when it is joined at the end.
+   the state keeps the identity's distinct events and the query appends every
+   change of its validity periods ``[valid_from, valid_to)``: ``w = +1`` for a new
+   period, ``-1`` for one a late event reshaped. Out-of-order, repeated and
+   redelivered events are absorbed here. (Text feeds have no order across feeds,
+   so their stage emits presence flips instead of periods.)
+2. **line deltas**: the three period streams are inner-joined on the foreign
+   keys, keeping combinations whose periods intersect, with no watermark (the
+   state store keeps every row, so children wait for late parents
+   indefinitely); ``w`` is the product of the weights. A stream-stream join emits
+   every matching combination exactly once, so the weights of each pair period
+   sum to 1 exactly when it is a period of the full history. Each pair period is
+   appended as an entry row at ``valid_from`` and, when closed, an exit row with
+   the opposite weight at ``valid_to``.
 3. **totals**: the delta table is read as a stream into
-   ``groupBy(group).agg(sum(w * revenue), sum(w))`` in update mode; every
-   micro-batch writes its changed groups into an upsert sink partitioned by
+   ``groupBy(group).agg(sum(w * revenue), sum(w), sum(entry w))`` in update mode;
+   every micro-batch writes its changed groups into an upsert sink partitioned by
    batch id (overwritten when a batch is replayed). A group whose line count
-   drops to 0 is written as a tombstone.
+   drops to 0 is written as a tombstone; one whose periods were all retracted
+   is marked as never seen.
 
 The upsert sink is a log of group states; its live state is the latest row per
 group. Spark rejects a stream-stream join followed by an aggregation in one
@@ -39,7 +46,6 @@ from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTIT
 from ledgerview.streaming import state as st
 
 
-
 def LOG_ORDER() -> tuple[Column, Column, Column]:
     """Event order of change logs: ``seq``, then ``event_id``."""
     return F.lit(""), F.col("seq"), F.col("event_id")
@@ -72,6 +78,17 @@ def _with_order(events: DataFrame, order) -> DataFrame:
     )
 
 
+def period_changes(events: DataFrame, identity: tuple[str, ...]) -> DataFrame:
+    """Streaming changes (``identity..., valid_from, valid_to, w``) of the identities' validity periods."""
+    ordered = _with_order(events, LOG_ORDER).select(*identity, "ord_s", "ord_n", "ord_m", "event_id", "is_insert")
+    out_schema = (
+        ", ".join(f"{c} {t}" for c, t in events.select(*identity).dtypes) + ", valid_from bigint, valid_to bigint, w int"
+    )
+    return ordered.groupBy(*identity).applyInPandasWithState(
+        st.periods(identity), out_schema, st.EVENTS_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def presence_changes(events: DataFrame, identity: tuple[str, ...], order=LOG_ORDER) -> DataFrame:
     """Streaming presence flips (``identity..., w``) of the row identities in ``events``."""
     ordered = _with_order(events, order).select(*identity, "ord_s", "ord_n", "ord_m", "is_insert")
@@ -91,7 +108,7 @@ class StreamLayout:
         return f"{self.root}/checkpoints/{name}"
 
     def presence(self, name: str) -> str:
-        return f"{self.root}/presence/{name}"
+        return f"{self.root}/stage1/{name}"
 
     @property
     def deltas(self) -> str:
@@ -108,10 +125,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def run_presence(events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=LOG_ORDER) -> None:
-    """Stage 1 for one input: append presence flips to ``path`` (all available input)."""
+def run_stage_one(events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=LOG_ORDER) -> None:
+    """Stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
+    changes = period_changes(events, identity) if order is LOG_ORDER else presence_changes(events, identity, order)
     query = (
-        presence_changes(events, identity, order)
+        changes
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -127,21 +145,59 @@ def _presence_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 
 
 def line_delta_stream(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stage 2: signed joined-line rows from the three presence streams."""
+    """Stage 2 for presence flips: signed joined-line rows from the three presence streams."""
     c = customers.select(F.col("c_custkey"), F.col("w").alias("w_c"))
     o = orders.select(*ORDER_IDENTITY, F.col("w").alias("w_o"))
     l = lines.select(*LINE_IDENTITY, F.col("w").alias("w_l"))
     lo = l.join(o, l["l_orderkey"] == o["o_orderkey"], "inner")
     loc = lo.join(c, lo["o_custkey"] == c["c_custkey"], "inner")
+    w = (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int")
     return loc.select(
-        *PAIR_COLUMNS,
-        line_revenue().alias("revenue"),
-        (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int").alias("w"),
+        *PAIR_COLUMNS, line_revenue().alias("revenue"), F.lit(None).cast("bigint").alias("seq"),
+        w.alias("w"), (w > 0).alias("entry"),
+    )
+
+
+_OPEN = 2**62  # stands for "still current" when intersecting periods
+
+
+def _end(col: str) -> Column:
+    return F.coalesce(F.col(col), F.lit(_OPEN).cast("bigint"))
+
+
+def line_period_delta_stream(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stage 2 for periods: entry and exit rows of every joined pair period."""
+    c = customers.select("c_custkey", F.col("valid_from").alias("c_from"), _end("valid_to").alias("c_to"), F.col("w").alias("w_c"))
+    o = orders.select(*ORDER_IDENTITY, F.col("valid_from").alias("o_from"), _end("valid_to").alias("o_to"), F.col("w").alias("w_o"))
+    l = lines.select(*LINE_IDENTITY, F.col("valid_from").alias("l_from"), _end("valid_to").alias("l_to"), F.col("w").alias("w_l"))
+    lo = l.join(
+        o,
+        (l["l_orderkey"] == o["o_orderkey"])
+        & (F.greatest(l["l_from"], o["o_from"]) < F.least(l["l_to"], o["o_to"])),
+        "inner",
+    )
+    loc = lo.join(
+        c,
+        (lo["o_custkey"] == c["c_custkey"])
+        & (F.greatest(lo["l_from"], lo["o_from"], c["c_from"]) < F.least(lo["l_to"], lo["o_to"], c["c_to"])),
+        "inner",
+    )
+    start = F.greatest("l_from", "o_from", "c_from")
+    end = F.least("l_to", "o_to", "c_to")
+    w = (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int")
+    edges = F.array(
+        F.struct(start.alias("seq"), w.alias("w"), F.lit(True).alias("entry")),
+        F.struct(F.when(end < F.lit(_OPEN), end).alias("seq"), (-w).alias("w"), F.lit(False).alias("entry")),
+    )
+    rows = loc.select(*PAIR_COLUMNS, line_revenue().alias("revenue"), F.inline(edges))
+    return rows.where(F.col("entry") | F.col("seq").isNotNull()).select(
+        *PAIR_COLUMNS, "revenue", "seq", "w", "entry"
     )
 
 
-def run_line_deltas(spark: SparkSession, layout: StreamLayout, schemas: dict[str, DataFrame]) -> None:
-    deltas = line_delta_stream(
+def run_line_deltas(spark: SparkSession, layout: StreamLayout, schemas: dict[str, DataFrame], periods: bool) -> None:
+    join = line_period_delta_stream if periods else line_delta_stream
+    deltas = join(
         _presence_stream(spark, layout.presence("customer"), schemas["customer"]),
         _presence_stream(spark, layout.presence("orders"), schemas["orders"]),
         _presence_stream(spark, layout.presence("lineitem"), schemas["lineitem"]),
@@ -179,7 +235,9 @@ def upsert_batch(path: str) -> Callable[[DataFrame, int], None]:
 def group_totals_stream(deltas: DataFrame) -> DataFrame:
     """Stage 3 query body: exact revenue and line count per group, with validity."""
     agg = deltas.groupBy(*GROUP_KEY).agg(
-        F.sum(F.col("w") * F.col("revenue")).alias("revenue"), F.sum("w").cast("bigint").alias("lines")
+        F.sum(F.col("w") * F.col("revenue")).alias("revenue"),
+        F.sum("w").cast("bigint").alias("lines"),
+        F.sum(F.when(F.col("entry"), F.col("w")).otherwise(F.lit(0))).cast("bigint").alias("periods"),
     )
     valid = F.col("lines") > 0
     return agg.select(
@@ -187,6 +245,7 @@ def group_totals_stream(deltas: DataFrame) -> DataFrame:
         F.when(valid, total(F.col("revenue"))).otherwise(F.lit(0).cast(TOTAL_REVENUE_TYPE)).alias("revenue"),
         "lines",
         valid.alias("is_valid"),
+        (F.col("periods") > 0).alias("seen"),
     )
 
 
@@ -210,9 +269,9 @@ def latest_per_key(updates: DataFrame, keys: tuple[str, ...], version: str = "ba
 
 
 def sink_state(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Every group the sink has seen, with its latest revenue, lines and validity."""
+    """Every group the view ever held, with its latest revenue, lines and validity."""
     updates = spark.read.parquet(layout.sink)
-    return latest_per_key(updates, GROUP_KEY).select(*GROUP_KEY, "revenue", "lines", "is_valid")
+    return latest_per_key(updates, GROUP_KEY).where("seen").select(*GROUP_KEY, "revenue", "lines", "is_valid")
 
 
 def live_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
@@ -223,20 +282,22 @@ def live_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 # ---------------------------------------------------------------- whole runs
 
 
-def presence_schemas(spark: SparkSession) -> dict[str, DataFrame]:
-    """Empty frames with the presence tables' schemas (used to read them as streams)."""
+def stage_one_schemas(spark: SparkSession, periods: bool) -> dict[str, DataFrame]:
+    """Empty frames with the stage-one tables' schemas (used to read them as streams)."""
+    tail = "valid_from bigint, valid_to bigint, w int" if periods else "w int"
     specs = {
-        "customer": "c_custkey bigint, c_mktsegment string, w int",
-        "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate date, o_shippriority int, w int",
+        "customer": "c_custkey bigint, c_mktsegment string, ",
+        "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate date, o_shippriority int, ",
         "lineitem": "l_orderkey bigint, l_linenumber int, l_extendedprice decimal(15,2), "
-        "l_discount decimal(15,2), l_shipdate date, w int",
+        "l_discount decimal(15,2), l_shipdate date, ",
     }
-    return {name: spark.createDataFrame([], spec) for name, spec in specs.items()}
+    return {name: spark.createDataFrame([], spec + tail) for name, spec in specs.items()}
 
 
 DELTA_SCHEMA = (
     "l_orderkey bigint, l_linenumber int, l_extendedprice decimal(15,2), l_discount decimal(15,2), "
-    "l_shipdate date, o_custkey bigint, o_orderdate date, o_shippriority int, revenue decimal(18,2), w int"
+    "l_shipdate date, o_custkey bigint, o_orderdate date, o_shippriority int, revenue decimal(18,2), "
+    "seq bigint, w int, entry boolean"
 )
 
 
@@ -259,9 +320,10 @@ def run_view_from_streams(
         "orders": (params.order_filter(), ORDER_IDENTITY),
         "lineitem": (params.line_filter(), LINE_IDENTITY),
     }
+    periods = order is LOG_ORDER
     for name, (where, identity) in filters.items():
-        run_presence(inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"presence_{name}"), order)
-    run_line_deltas(spark, layout, presence_schemas(spark))
+        run_stage_one(inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"stage1_{name}"), order)
+    run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods)
     run_totals(spark, layout, DELTA_SCHEMA)
     return layout
 
@@ -275,7 +337,8 @@ def log_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_line_deltas(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.deltas)
+    """The appended delta table: pair columns, revenue and ``w``."""
+    return spark.read.schema(DELTA_SCHEMA).parquet(layout.deltas).select(*PAIR_COLUMNS, "revenue", "w")
 
 
 __all__ = ["run_view_from_streams", "live_view", "sink_state", "read_line_deltas", "Window"]

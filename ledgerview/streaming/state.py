@@ -79,14 +79,20 @@ EVENTS_STATE = T.StructType(
 )
 
 
-def _merge_events(state, frame: pd.DataFrame) -> tuple[pd.DataFrame, int]:
-    """Stored events plus new ones, copies dropped, in event order; and the state's version."""
-    cols = ["ord_s", "ord_n", "ord_m", "event_id", "is_insert", "ident", "flag"]
+_EVENT_COLS = ["ord_s", "ord_n", "ord_m", "event_id", "is_insert", "ident", "flag"]
+
+
+def _stored(state) -> tuple[pd.DataFrame, int]:
     if state.exists:
         stored_events, version = state.get
-        stored = pd.DataFrame([tuple(e) for e in stored_events], columns=cols)
-    else:
-        stored, version = pd.DataFrame(columns=cols), 0
+        return pd.DataFrame([tuple(e) for e in stored_events], columns=_EVENT_COLS), int(version)
+    return pd.DataFrame(columns=_EVENT_COLS), 0
+
+
+def _merge_events(state, frame: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+    """Stored events plus new ones, copies dropped, in event order; and the state's version."""
+    cols = _EVENT_COLS
+    stored, version = _stored(state)
     fresh = frame.assign(flag=None)
     if "ident" not in fresh.columns:
         fresh = fresh.assign(ident="")
@@ -104,6 +110,48 @@ def _store(state, events: pd.DataFrame, version: int) -> None:
     state.update((rows, version))
 
 
+def _periods_of(events: pd.DataFrame) -> set[tuple[int, int | None]]:
+    """Maximal current periods ``(valid_from, valid_to)`` of one identity's ordered events."""
+    periods, start, current = set(), None, False
+    for seq, insert in zip(events["ord_n"], events["is_insert"]):
+        insert = bool(insert)
+        if insert and not current:
+            start = int(seq)
+        elif current and not insert:
+            periods.add((start, int(seq)))
+        current = insert
+    if current:
+        periods.add((start, None))
+    return periods
+
+
+def periods(key_names: Sequence[str]):
+    """State function emitting changes of one row identity's validity periods.
+
+    A period that appears is emitted with ``w = 1``, one that disappears (a late
+    event reshaped the history) with ``w = -1``; per identity the weights of each
+    period sum to 1 exactly when it is a period of the full log.
+    """
+    names = list(key_names)
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        stored, _ = _stored(state)
+        before = _periods_of(_order(stored))
+        events, version = _merge_events(state, frame)
+        after = _periods_of(events)
+        changes = [(f, t, 1) for f, t in after - before] + [(f, t, -1) for f, t in before - after]
+        if changes:
+            row = dict(zip(names, key))
+            yield pd.DataFrame(
+                [{**row, "valid_from": f, "valid_to": t, "w": w} for f, t, w in changes]
+            ).astype({"valid_from": "int64", "valid_to": "Int64", "w": "int32"})
+        events["flag"] = False
+        _store(state, events, version)
+
+    return fn
+
+
 def normalization(log_name: str, key_names: Sequence[str]):
     """State function emitting verdict changes of "this event changes the current rows"."""
 
