@@ -330,24 +330,31 @@ def export_tbl_text(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _stream_view(spark: SparkSession, data_dir: str) -> stream.StreamLayout:
+    return stream.run_view_from_streams(
+        spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT,
+        buckets=stream.log_buckets(spark, data_dir),
+    )
+
+
 def q3_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = stream.run_view_from_streams(spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT)
+    layout = _stream_view(spark, data_dir)
     return stream.live_view(spark, layout)
 
 
 def stream_line_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = stream.run_view_from_streams(spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT)
+    layout = _stream_view(spark, data_dir)
     return stream.read_line_deltas(spark, layout)
 
 
 def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = stream.run_view_from_streams(spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT)
+    layout = _stream_view(spark, data_dir)
     return stream.sink_state(spark, layout)
 
 
 def stream_normalize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.normalize_streams(spark, {n: stream.stream_table(spark, data_dir, n) for n in LOG_NAMES},
-                                         work_dir(spark, "stream-normalize"))
+                                         work_dir(spark, "stream-normalize"), stream.log_buckets(spark, data_dir))
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,8 +363,9 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_duplicate_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    order_log = read_table(spark, data_dir, "order_log")
     return stream_jobs.duplicate_key_alerts(spark, stream.stream_table(spark, data_dir, "order_log"),
-                                            work_dir(spark, "stream-alerts"))
+                                            work_dir(spark, "stream-alerts"), stream.state_buckets_for(order_log.count()))
 
 
 def stream_result_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerview.functions.render import result_line
 from ledgerview.operators import aggregates, joins
@@ -14,7 +13,7 @@ from ledgerview.operators.running import running_totals
 from ledgerview.plans.snapshots import merge_events, snapshot_summary
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
-from ledgerview.streaming.pipeline import LOG_ORDER, _run, _with_order, latest_per_key
+from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, _run, latest_per_key, stateful_by_identity
 
 
 def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
@@ -30,9 +29,12 @@ def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
 
 
 NORMALIZED_SCHEMA = "log string, event_id bigint, seq bigint, op string, kept boolean, version bigint"
+NORMALIZED_COLUMNS = ["log", "event_id", "seq", "op", "kept", "version"]
 
 
-def normalize_streams(spark: SparkSession, logs: dict[str, DataFrame], root: str) -> DataFrame:
+def normalize_streams(
+    spark: SparkSession, logs: dict[str, DataFrame], root: str, buckets: int = DEFAULT_STATE_BUCKETS
+) -> DataFrame:
     """Pass on only the events that change the current rows, from the three logs read as streams.
 
     Per row identity the state keeps its distinct events; when a late event
@@ -42,9 +44,8 @@ def normalize_streams(spark: SparkSession, logs: dict[str, DataFrame], root: str
     root = root.rstrip("/")
     for name in LOG_NAMES:
         identity = IDENTITY_OF_LOG[name]
-        events = _with_order(logs[name], LOG_ORDER).select(*identity, "ord_s", "ord_n", "ord_m", "event_id", "is_insert")
-        verdicts = events.groupBy(*identity).applyInPandasWithState(
-            st.normalization(name, identity), NORMALIZED_SCHEMA, st.EVENTS_STATE, "append", GroupStateTimeout.NoTimeout
+        verdicts = stateful_by_identity(
+            logs[name], identity, st.normalization_step(name), NORMALIZED_SCHEMA, NORMALIZED_COLUMNS, buckets
         )
         _append(verdicts, f"{root}/verdicts/{name}", f"{root}/checkpoints/{name}")
     parts = [spark.read.schema(NORMALIZED_SCHEMA).parquet(f"{root}/verdicts/{name}") for name in LOG_NAMES]
@@ -73,9 +74,12 @@ def snapshot_upserts(spark: SparkSession, logs: dict[str, DataFrame], root: str)
 
 
 ALERT_SCHEMA = "event_id bigint, seq bigint, o_orderkey bigint, report string, alert boolean, version bigint"
+ALERT_COLUMNS = ["event_id", "seq", "o_orderkey", "report", "alert", "version"]
 
 
-def duplicate_key_alerts(spark: SparkSession, order_log: DataFrame, root: str) -> DataFrame:
+def duplicate_key_alerts(
+    spark: SparkSession, order_log: DataFrame, root: str, buckets: int = DEFAULT_STATE_BUCKETS
+) -> DataFrame:
     """Alerts for orders inserted while their key already has a current row, as the log streams in.
 
     State is kept per order key; a late event that changes an earlier verdict
@@ -83,11 +87,9 @@ def duplicate_key_alerts(spark: SparkSession, order_log: DataFrame, root: str) -
     verdict per event, with the inserted order's JSON report.
     """
     root = root.rstrip("/")
-    events = _with_order(order_log, LOG_ORDER).select(
-        "o_orderkey", "ord_s", "ord_n", "ord_m", "event_id", "is_insert", order_report_json().alias("ident")
-    )
-    verdicts = events.groupBy("o_orderkey").applyInPandasWithState(
-        st.duplicate_keys(), ALERT_SCHEMA, st.EVENTS_STATE, "append", GroupStateTimeout.NoTimeout
+    verdicts = stateful_by_identity(
+        order_log, ("o_orderkey",), st.duplicate_key_step, ALERT_SCHEMA, ALERT_COLUMNS, buckets,
+        ident=order_report_json(),
     )
     _append(verdicts, f"{root}/verdicts", f"{root}/checkpoints/alerts")
     latest = latest_per_key(spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/verdicts"), ("event_id",), "version")

@@ -38,6 +38,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from ledgerview.functions.money import TOTAL_REVENUE_TYPE, line_revenue, total
 from ledgerview.operators.changelog import is_insert
@@ -46,14 +47,27 @@ from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTIT
 from ledgerview.streaming import state as st
 
 
-def LOG_ORDER() -> tuple[Column, Column, Column]:
-    """Event order of change logs: ``seq``, then ``event_id``."""
-    return F.lit(""), F.col("seq"), F.col("event_id")
+def LOG_ORDER() -> tuple[Column, Column, Column, Column]:
+    """Event order of change logs: ``seq``, then ``event_id``; events are named by ``event_id``."""
+    return F.lit(""), F.col("seq"), F.col("event_id"), F.col("event_id")
 
 
-def FEED_ORDER() -> tuple[Column, Column, Column]:
+def FEED_ORDER() -> tuple[Column, Column, Column, Column]:
     """Event order of text feeds: ``file_name``, then ``line_no``."""
-    return F.col("file_name"), F.col("line_no"), F.lit(0).cast("bigint")
+    return F.col("file_name"), F.col("line_no"), F.lit(0).cast("bigint"), F.col("line_no")
+
+
+DEFAULT_STATE_BUCKETS = 1024
+IDENTITIES_PER_BUCKET = 64
+
+
+def state_buckets_for(rows: int) -> int:
+    """A bucket count giving a few dozen identities per stateful group."""
+    return max(8, rows // IDENTITIES_PER_BUCKET)
+
+
+def _bucket(identity: tuple[str, ...], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,34 +82,49 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _with_order(events: DataFrame, order) -> DataFrame:
-    order = order()
+    ord_s, ord_n, ord_m, event_id = order()
     return events.select(
         "*",
-        order[0].cast("string").alias("ord_s"),
-        order[1].cast("bigint").alias("ord_n"),
-        order[2].cast("bigint").alias("ord_m"),
+        ord_s.cast("string").alias("ord_s"),
+        ord_n.cast("bigint").alias("ord_n"),
+        ord_m.cast("bigint").alias("ord_m"),
+        event_id.cast("bigint").alias("_event"),
         is_insert().alias("is_insert"),
     )
 
 
-def period_changes(events: DataFrame, identity: tuple[str, ...]) -> DataFrame:
-    """Streaming changes (``identity..., valid_from, valid_to, w``) of the identities' validity periods."""
-    ordered = _with_order(events, LOG_ORDER).select(*identity, "ord_s", "ord_n", "ord_m", "event_id", "is_insert")
-    out_schema = (
-        ", ".join(f"{c} {t}" for c, t in events.select(*identity).dtypes) + ", valid_from bigint, valid_to bigint, w int"
+def stateful_by_identity(
+    events: DataFrame, identity: tuple[str, ...], step, out_schema: str, out_columns: list[str],
+    buckets: int, order=LOG_ORDER, ident: Column | None = None,
+) -> DataFrame:
+    """Run a per-identity state step over a stream, grouped by hash bucket of the identity."""
+    ordered = _with_order(events, order).select(
+        *identity, "ord_s", "ord_n", "ord_m", F.col("_event").alias("event_id"), "is_insert",
+        *([ident.alias("ident")] if ident is not None else []), _bucket(identity, buckets),
     )
-    return ordered.groupBy(*identity).applyInPandasWithState(
-        st.periods(identity), out_schema, st.EVENTS_STATE, "append", GroupStateTimeout.NoTimeout
+    fn = st.by_identity(identity, step, out_columns, with_ident=ident is not None)
+    return ordered.groupBy("bucket").applyInPandasWithState(
+        fn, out_schema, st.BUCKET_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def presence_changes(events: DataFrame, identity: tuple[str, ...], order=LOG_ORDER) -> DataFrame:
+def _identity_schema(events: DataFrame, identity: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {t}" for c, t in events.select(*identity).dtypes)
+
+
+def period_changes(events: DataFrame, identity: tuple[str, ...], buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+    """Streaming changes (``identity..., valid_from, valid_to, w``) of the identities' validity periods."""
+    schema = _identity_schema(events, identity) + ", valid_from bigint, valid_to bigint, w int"
+    columns = [*identity, "valid_from", "valid_to", "w"]
+    return stateful_by_identity(events, identity, st.period_step, schema, columns, buckets)
+
+
+def presence_changes(
+    events: DataFrame, identity: tuple[str, ...], order=LOG_ORDER, buckets: int = DEFAULT_STATE_BUCKETS
+) -> DataFrame:
     """Streaming presence flips (``identity..., w``) of the row identities in ``events``."""
-    ordered = _with_order(events, order).select(*identity, "ord_s", "ord_n", "ord_m", "is_insert")
-    out_schema = ", ".join(f"{c} {t}" for c, t in events.select(*identity).dtypes) + ", w int"
-    return ordered.groupBy(*identity).applyInPandasWithState(
-        st.presence(identity), out_schema, st.PRESENCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    schema = _identity_schema(events, identity) + ", w int"
+    return stateful_by_identity(events, identity, st.presence_step, schema, [*identity, "w"], buckets, order)
 
 
 @dataclass(frozen=True)
@@ -125,9 +154,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def run_stage_one(events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=LOG_ORDER) -> None:
+def run_stage_one(
+    events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=LOG_ORDER,
+    buckets: int = DEFAULT_STATE_BUCKETS,
+) -> None:
     """Stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
-    changes = period_changes(events, identity) if order is LOG_ORDER else presence_changes(events, identity, order)
+    if order is LOG_ORDER:
+        changes = period_changes(events, identity, buckets)
+    else:
+        changes = presence_changes(events, identity, order, buckets)
     query = (
         changes
         .writeStream.format("parquet")
@@ -301,20 +336,33 @@ DELTA_SCHEMA = (
 )
 
 
+def persisted_buckets(spark: SparkSession, root: str, proposed: int) -> int:
+    """The state bucket count of a streaming view: fixed at its first run, reused on restarts."""
+    path = f"{root}/_state_buckets"
+    try:
+        return int(spark.read.parquet(path).first()[0])
+    except AnalysisException:
+        spark.createDataFrame([(int(proposed),)], "buckets int").write.mode("overwrite").parquet(path)
+        return int(proposed)
+
+
 def run_view_from_streams(
     spark: SparkSession,
     inputs: dict[str, DataFrame],
     root: str,
     params: ViewParams = ViewParams(),
     order=LOG_ORDER,
+    buckets: int = DEFAULT_STATE_BUCKETS,
 ) -> StreamLayout:
     """Run all stages over everything available in the three input streams.
 
     ``inputs`` maps ``customer``, ``orders``, ``lineitem`` to streaming frames of
     change events. Running again with the same ``root`` resumes every stage from
-    its checkpoint and processes only new input.
+    its checkpoint and processes only new input. ``buckets`` (the number of
+    identity groups of the stateful stage) is fixed by the first run.
     """
     layout = StreamLayout(root.rstrip("/"))
+    buckets = persisted_buckets(spark, layout.root, buckets)
     filters = {
         "customer": (params.customer_filter(), CUSTOMER_IDENTITY),
         "orders": (params.order_filter(), ORDER_IDENTITY),
@@ -322,12 +370,19 @@ def run_view_from_streams(
     }
     periods = order is LOG_ORDER
     for name, (where, identity) in filters.items():
-        run_stage_one(inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"stage1_{name}"), order)
+        run_stage_one(
+            inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"stage1_{name}"), order, buckets
+        )
     run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods)
     run_totals(spark, layout, DELTA_SCHEMA)
     return layout
 
 
+def log_buckets(spark: SparkSession, data_dir: str) -> int:
+    """State buckets sized from the line log (parquet row counts come from file footers)."""
+    return state_buckets_for(spark.read.parquet(f"{data_dir.rstrip('/')}/line_log.parquet").count())
+
+
 def log_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "customer": stream_table(spark, data_dir, "cust_log"),

@@ -5,17 +5,23 @@ redelivered copies may arrive in different batches. Each function keeps, per
 key, just enough to decide the key's state by commit order, and emits changes
 of that state:
 
-* ``presence``: per row identity, the last event seen by ``(order)`` and whether
-  the row is current; emits ``w = +1 / -1`` when presence flips. Over the life of
-  the query the emitted weights of an identity sum to 1 if its final state is
-  current, else 0 - whatever the arrival order.
-* ``normalization``: per row identity, all its distinct events; emits, for each
-  event whose "changes the current rows" verdict flips, the new verdict.
-* ``duplicate_keys``: per order key, all its distinct order events; emits, for
-  each insert whose "key already current" verdict flips, the new verdict.
+* ``presence_step``: per row identity, the last event seen and whether the row
+  is current; emits ``w = +1 / -1`` when presence flips. Over the life of the
+  query the emitted weights of an identity sum to 1 if its final state is current.
+* ``period_step``: per row identity, all its distinct events; emits every change
+  of its validity periods (``+1`` new period, ``-1`` retracted period).
+* ``normalization_step``: per row identity, all its distinct events; emits, for
+  each event whose "changes the current rows" verdict flips, the new verdict.
+* ``duplicate_key_step``: per order key, all its distinct order events; emits,
+  for each insert whose "key already current" verdict flips, the new verdict.
+
+``by_identity`` runs a step for every identity of a hash bucket of identities,
+which is the grouping key of the stateful operator.
 
 Event order is a triple ``(ord_s, ord_n, ord_m)``: ``('', seq, event_id)`` for
-change logs, ``(file_name, line_no, 0)`` for text feeds.
+change logs, ``(file_name, line_no, 0)`` for text feeds. The steps work on
+plain tuples (an identity holds few events) and leave identities without new
+events untouched.
 """
 
 from __future__ import annotations
@@ -31,40 +37,6 @@ ORDER_FIELDS = [
     T.StructField("ord_m", T.LongType()),
 ]
 
-PRESENCE_STATE = T.StructType(ORDER_FIELDS + [T.StructField("present", T.BooleanType())])
-
-
-def _order(frame: pd.DataFrame) -> pd.DataFrame:
-    return frame.sort_values(["ord_s", "ord_n", "ord_m"], kind="mergesort")
-
-
-def presence(key_names: Sequence[str]):
-    """State function emitting presence flips of one row identity (the grouping key)."""
-    names = list(key_names)
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        if frame.empty:
-            return
-        last = _order(frame).iloc[-1]
-        candidate = (str(last["ord_s"]), int(last["ord_n"]), int(last["ord_m"]))
-        if state.exists:
-            s_ord_s, s_ord_n, s_ord_m, was_present = state.get
-            current = (s_ord_s, int(s_ord_n), int(s_ord_m))
-        else:
-            current, was_present = None, False
-        if current is not None and candidate <= current:
-            return
-        now_present = bool(last["is_insert"])
-        state.update((*candidate, now_present))
-        if now_present != bool(was_present):
-            row = dict(zip(names, key))
-            row["w"] = 1 if now_present else -1
-            yield pd.DataFrame([row])
-
-    return fn
-
-
 EVENT_STRUCT = T.StructType(
     ORDER_FIELDS
     + [
@@ -74,149 +46,169 @@ EVENT_STRUCT = T.StructType(
         T.StructField("flag", T.BooleanType()),
     ]
 )
-EVENTS_STATE = T.StructType(
-    [T.StructField("events", T.ArrayType(EVENT_STRUCT)), T.StructField("version", T.LongType())]
-)
-
-
-_EVENT_COLS = ["ord_s", "ord_n", "ord_m", "event_id", "is_insert", "ident", "flag"]
+# Positions in an event tuple.
+ORD_S, ORD_N, ORD_M, EVENT_ID, IS_INSERT, IDENT, FLAG = range(7)
 
 
-def _stored(state) -> tuple[pd.DataFrame, int]:
-    if state.exists:
-        stored_events, version = state.get
-        return pd.DataFrame([tuple(e) for e in stored_events], columns=_EVENT_COLS), int(version)
-    return pd.DataFrame(columns=_EVENT_COLS), 0
+def _merged(stored: list[tuple], incoming: list[tuple]) -> list[tuple] | None:
+    """Stored events plus unseen incoming ones in event order; None when nothing is new."""
+    known = {e[EVENT_ID] for e in stored}
+    fresh = []
+    for s, n, m, event_id, insert, ident in incoming:
+        if event_id not in known:
+            known.add(event_id)
+            fresh.append((str(s), int(n), int(m), int(event_id), bool(insert), str(ident), None))
+    if not fresh:
+        return None
+    return sorted(stored + fresh, key=lambda e: (e[ORD_S], e[ORD_N], e[ORD_M]))
 
 
-def _merge_events(state, frame: pd.DataFrame) -> tuple[pd.DataFrame, int]:
-    """Stored events plus new ones, copies dropped, in event order; and the state's version."""
-    cols = _EVENT_COLS
-    stored, version = _stored(state)
-    fresh = frame.assign(flag=None)
-    if "ident" not in fresh.columns:
-        fresh = fresh.assign(ident="")
-    fresh = fresh[cols]
-    merged = pd.concat([stored, fresh], ignore_index=True)
-    merged = merged.drop_duplicates(subset=["event_id"], keep="first")
-    return _order(merged).reset_index(drop=True), int(version)
-
-
-def _store(state, events: pd.DataFrame, version: int) -> None:
-    rows = [
-        (str(r.ord_s), int(r.ord_n), int(r.ord_m), int(r.event_id), bool(r.is_insert), str(r.ident), bool(r.flag))
-        for r in events.itertuples(index=False)
-    ]
-    state.update((rows, version))
-
-
-def _periods_of(events: pd.DataFrame) -> set[tuple[int, int | None]]:
+def _periods_of(events: list[tuple]) -> set[tuple[int, int | None]]:
     """Maximal current periods ``(valid_from, valid_to)`` of one identity's ordered events."""
-    periods, start, current = set(), None, False
-    for seq, insert in zip(events["ord_n"], events["is_insert"]):
-        insert = bool(insert)
+    found, start, current = set(), None, False
+    for e in events:
+        insert = e[IS_INSERT]
         if insert and not current:
-            start = int(seq)
+            start = e[ORD_N]
         elif current and not insert:
-            periods.add((start, int(seq)))
+            found.add((start, e[ORD_N]))
         current = insert
     if current:
-        periods.add((start, None))
-    return periods
-
+        found.add((start, None))
+    return found
 
-def periods(key_names: Sequence[str]):
-    """State function emitting changes of one row identity's validity periods.
 
-    A period that appears is emitted with ``w = 1``, one that disappears (a late
-    event reshaped the history) with ``w = -1``; per identity the weights of each
-    period sum to 1 exactly when it is a period of the full log.
-    """
-    names = list(key_names)
+# ---------------------------------------------------------------- bucketed state
 
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        stored, _ = _stored(state)
-        before = _periods_of(_order(stored))
-        events, version = _merge_events(state, frame)
-        after = _periods_of(events)
-        changes = [(f, t, 1) for f, t in after - before] + [(f, t, -1) for f, t in before - after]
-        if changes:
-            row = dict(zip(names, key))
-            yield pd.DataFrame(
-                [{**row, "valid_from": f, "valid_to": t, "w": w} for f, t, w in changes]
-            ).astype({"valid_from": "int64", "valid_to": "Int64", "w": "int32"})
-        events["flag"] = False
-        _store(state, events, version)
+ENTRY_STRUCT = T.StructType(
+    [
+        T.StructField("ident", T.StringType()),
+        T.StructField("events", T.ArrayType(EVENT_STRUCT)),
+        T.StructField("version", T.LongType()),
+    ]
+)
+BUCKET_STATE = T.StructType([T.StructField("entries", T.ArrayType(ENTRY_STRUCT))])
 
-    return fn
 
+def by_identity(identity: Sequence[str], step, out_columns: Sequence[str], with_ident: bool = False):
+    """State function over a hash bucket of row identities, applying ``step`` per identity.
 
-def normalization(log_name: str, key_names: Sequence[str]):
-    """State function emitting verdict changes of "this event changes the current rows"."""
+    Grouping the stateful operator by a bucket of identities instead of by each
+    identity cuts the per-group call overhead; the bucket count is chosen so a
+    bucket holds a few dozen identities, which keeps each bucket's state small.
+    ``step(values, stored_events, version, incoming)`` returns None (nothing new)
+    or ``(events, version, output_rows)``.
+    """
+    cols = list(identity)
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        events, version = _merge_events(state, frame)
-        before = events["flag"]
-        previous = events["is_insert"].shift(1, fill_value=False).astype(bool)
-        kept = events["is_insert"].astype(bool) != previous
-        changed = before.isna() & kept | before.notna() & (before.astype("boolean") != kept)
-        events["flag"] = kept
-        if changed.any():
-            version += 1
-            out = events[changed]
-            yield pd.DataFrame(
-                {
-                    "log": log_name,
-                    "event_id": out["event_id"].astype("int64"),
-                    "seq": out["ord_n"].astype("int64"),
-                    "op": out["is_insert"].map({True: "INSERT", False: "DELETE"}),
-                    "kept": out["flag"].astype(bool),
-                    "version": version,
-                }
+        incoming: dict[str, list[tuple]] = {}
+        values: dict[str, tuple] = {}
+        for frame in batches:
+            columns = [frame[c].tolist() for c in cols]
+            idents = frame["ident"].tolist() if with_ident else [""] * len(frame)
+            rows = zip(
+                frame["ord_s"].tolist(), frame["ord_n"].tolist(), frame["ord_m"].tolist(),
+                frame["event_id"].tolist(), frame["is_insert"].tolist(), idents,
             )
-        _store(state, events, version)
+            for i, row in enumerate(rows):
+                ident_values = tuple(c[i] for c in columns)
+                name = repr(ident_values)
+                incoming.setdefault(name, []).append(row)
+                values[name] = ident_values
+        entries: dict[str, tuple[list[tuple], int]] = {}
+        if state.exists:
+            for entry in state.get[0]:
+                entries[entry[0]] = ([tuple(e) for e in entry[1]], int(entry[2]))
+        out: list[tuple] = []
+        changed = False
+        for name, rows in incoming.items():
+            stored, version = entries.get(name, ([], 0))
+            result = step(values[name], stored, version, rows)
+            if result is None:
+                continue
+            events, version, emitted = result
+            entries[name] = (events, version)
+            out.extend(emitted)
+            changed = True
+        if changed:
+            state.update(([(name, [e[:FLAG] + (bool(e[FLAG]),) for e in ev], v) for name, (ev, v) in entries.items()],))
+        if out:
+            yield pd.DataFrame(out, columns=list(out_columns))
 
     return fn
 
 
-def duplicate_keys():
-    """State function over one order key's events: which inserts find the key already current.
-
-    An insert at commit ``s`` is flagged when some order identity of the key is
-    current just before ``s``, i.e. its last event before ``s`` is an insert.
-    Events carry their order identity as the string ``ident`` (the JSON report of
-    the order), which is passed on with each verdict.
-    """
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        events, version = _merge_events(state, frame[["ord_s", "ord_n", "ord_m", "event_id", "is_insert", "ident"]])
-        flag = pd.Series(False, index=events.index)
-        current: dict[str, bool] = {}
-        # Walk commits in order; every event of a commit is judged against the state before it.
-        for _, group in events.groupby("ord_n", sort=True):
-            any_current = any(current.values())
-            flag.loc[group.index] = group["is_insert"].astype(bool) & any_current
-            for ident, insert in zip(group["ident"], group["is_insert"]):
-                current[ident] = bool(insert)
-        before = events["flag"]
-        changed = before.isna() & flag | before.notna() & (before.astype("boolean") != flag)
-        events["flag"] = flag
-        if changed.any():
-            version += 1
-            out = events[changed]
-            yield pd.DataFrame(
-                {
-                    "event_id": out["event_id"].astype("int64"),
-                    "seq": out["ord_n"].astype("int64"),
-                    "o_orderkey": int(key[0]),
-                    "report": out["ident"].astype(str),
-                    "alert": out["flag"].astype(bool),
-                    "version": version,
-                }
-            )
-        _store(state, events, version)
-
-    return fn
+def period_step(values, stored, version, incoming):
+    """One identity: merge events, emit ``(identity..., valid_from, valid_to, w)`` for changed periods."""
+    events = _merged(stored, incoming)
+    if events is None:
+        return None
+    before, after = _periods_of(stored), _periods_of(events)
+    rows = [(*values, f, t, 1) for f, t in after - before] + [(*values, f, t, -1) for f, t in before - after]
+    return events, version, rows
+
+
+def presence_step(values, stored, version, incoming):
+    """One identity: keep only its last event; emit ``(identity..., w)`` when presence flips."""
+    last = max(incoming, key=lambda r: (r[0], r[1], r[2]))
+    candidate = (str(last[0]), int(last[1]), int(last[2]))
+    was_present = bool(stored[0][IS_INSERT]) if stored else False
+    if stored and candidate <= (stored[0][ORD_S], stored[0][ORD_N], stored[0][ORD_M]):
+        return None
+    now_present = bool(last[4])
+    event = (*candidate, int(last[3]), now_present, "", now_present)
+    rows = [(*values, 1 if now_present else -1)] if now_present != was_present else []
+    return [event], version, rows
+
+
+def normalization_step(log_name: str):
+    def step(values, stored, version, incoming):
+        events = _merged(stored, incoming)
+        if events is None:
+            return None
+        changed, updated, previous = [], [], False
+        for e in events:
+            kept = e[IS_INSERT] != previous
+            previous = e[IS_INSERT]
+            if (e[FLAG] is None and kept) or (e[FLAG] is not None and e[FLAG] != kept):
+                changed.append((e, kept))
+            updated.append(e[:FLAG] + (kept,))
+        if not changed:
+            return updated, version, []
+        version += 1
+        rows = [
+            (log_name, e[EVENT_ID], e[ORD_N], "INSERT" if e[IS_INSERT] else "DELETE", kept, version)
+            for e, kept in changed
+        ]
+        return updated, version, rows
+
+    return step
+
+
+def duplicate_key_step(values, stored, version, incoming):
+    """One order key: flag inserts made while another row of the key is current."""
+    events = _merged(stored, incoming)
+    if events is None:
+        return None
+    current: dict[str, bool] = {}
+    changed, updated, i = [], [], 0
+    # Walk commits in order; every event of a commit is judged against the state before it.
+    while i < len(events):
+        j = i
+        while j < len(events) and events[j][ORD_N] == events[i][ORD_N]:
+            j += 1
+        any_current = any(current.values())
+        for e in events[i:j]:
+            flag = bool(e[IS_INSERT]) and any_current
+            if (e[FLAG] is None and flag) or (e[FLAG] is not None and e[FLAG] != flag):
+                changed.append((e, flag))
+            updated.append(e[:FLAG] + (flag,))
+        for e in events[i:j]:
+            current[e[IDENT]] = bool(e[IS_INSERT])
+        i = j
+    if not changed:
+        return updated, version, []
+    version += 1
+    rows = [(e[EVENT_ID], e[ORD_N], values[0], e[IDENT], flag, version) for e, flag in changed]
+    return updated, version, rows

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerview.operators.joins import ViewParams
 from ledgerview.sources.text_feeds import DECODERS, FEEDS
-from ledgerview.streaming.pipeline import FEED_ORDER, StreamLayout, _run, run_view_from_streams
+from ledgerview.streaming.pipeline import (
+    DEFAULT_STATE_BUCKETS,
+    FEED_ORDER,
+    StreamLayout,
+    _run,
+    run_view_from_streams,
+)
 
 
 def feed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -33,7 +39,8 @@ def feed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def run_text_stream(
-    spark: SparkSession, folders: dict[str, str], root: str, params: ViewParams = ViewParams()
+    spark: SparkSession, folders: dict[str, str], root: str, params: ViewParams = ViewParams(),
+    buckets: int = DEFAULT_STATE_BUCKETS,
 ) -> StreamLayout:
     """Run (or resume) the text-feed view over everything available in ``folders``."""
     root = root.rstrip("/")
@@ -50,7 +57,7 @@ def run_text_stream(
         )
         _run(query)
         decoded[feed] = lines.where("ok")
-    return run_view_from_streams(spark, decoded, root, params, order=FEED_ORDER)
+    return run_view_from_streams(spark, decoded, root, params, order=FEED_ORDER, buckets=buckets)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
