@@ -25,7 +25,6 @@ from ledgerview.plans import snapshots, text_job
 from ledgerview.session import work_dir
 from ledgerview.sources import text_feeds
 from ledgerview.sources.tables import (
-    ATTRIBUTES_OF_LOG,
     CUSTOMER_ATTRIBUTES,
     CUSTOMER_IDENTITY,
     LINE_ATTRIBUTES,
@@ -371,5 +370,3 @@ def stream_duplicate_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.result_text(spark, _logs(spark, data_dir), work_dir(spark, "stream-result-text"), DEFAULT)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["ATTRIBUTES_OF_LOG"]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.operators.changelog import classified_events, current_rows, is_insert, kept_events, validity_periods
+from ledgerview.operators.changelog import classified_events, current_rows, kept_events, validity_periods
 from ledgerview.operators.running import running_totals
 from ledgerview.sources.tables import (
     ATTRIBUTES_OF_LOG,
@@ -168,9 +168,3 @@ def compact_changelog(log: DataFrame, identity: Sequence[str], attributes: Seque
 def compact_log(logs: ChangeLogs, name: str, upto: int) -> DataFrame:
     return compact_changelog(logs.by_name(name), IDENTITY_OF_LOG[name], ATTRIBUTES_OF_LOG[name], upto)
 
-
-__all__ = [
-    "normalized_changelog", "changelog_anomalies", "order_version_history", "key_presence_changes",
-    "customer_presence_changes", "current_order_attributes", "duplicate_key_report", "compact_changelog",
-    "is_insert",
-]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerview.functions.money import line_revenue
 from ledgerview.operators.changelog import current_rows, distinct_events, is_insert
-from ledgerview.sources.tables import IDENTITY_OF_LOG, LINE_ATTRIBUTES, LINE_IDENTITY, LOG_NAMES, ChangeLogs
+from ledgerview.sources.tables import IDENTITY_OF_LOG, LINE_IDENTITY, LOG_NAMES, ChangeLogs
 
 
 def changelog_profile(logs: ChangeLogs) -> DataFrame:
@@ -168,8 +168,3 @@ def dedup_events(log: DataFrame) -> DataFrame:
     """One row per ``event_id``, all columns unchanged."""
     return distinct_events(log)
 
-
-__all__ = [
-    "changelog_profile", "validate_change_logs", "line_event_revenue", "heavy_churn_keys",
-    "approx_heavy_churn_keys", "lookalike_lines", "dedup_events", "LINE_ATTRIBUTES",
-]

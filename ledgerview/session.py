@@ -14,13 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ledgerview") -> SparkSession:
-    """A local session configured the way the jobs expect (AQE on, UTC, no UI)."""
+    """A local session configured the way the jobs expect (AQE on, UTC, no UI).
+
+    Cluster sessions should carry the same settings: adaptive execution with
+    skew-join splitting, broadcasts decided only at run time from measured
+    sizes, session time zone UTC and a shared ``spark.checkpoint.dir``.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Broadcast only what AQE has measured after a shuffle, never on a size estimate.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
