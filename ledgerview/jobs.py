@@ -248,7 +248,9 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changes_into_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.merge_changes_into_snapshots(spark, _logs(spark, data_dir), work_dir(spark, "snapshots"))
+    logs = _logs(spark, data_dir)
+    buckets = snapshots.buckets_for(logs.lines.count())
+    return snapshots.merge_changes_into_snapshots(spark, logs, work_dir(spark, "snapshots"), buckets=buckets)
 
 
 # ---------------------------------------------------------------- profiles and checks
@@ -332,7 +334,7 @@ def export_tbl_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_view(spark: SparkSession, data_dir: str) -> stream.StreamLayout:
     return stream.run_view_from_streams(
         spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT,
-        buckets=stream.log_buckets(spark, data_dir),
+        settings=stream.log_settings(spark, data_dir),
     )
 
 

@@ -92,10 +92,7 @@ def heavy_churn_keys(line_log: DataFrame, k: int = 10) -> DataFrame:
     return top.select("*", F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"))
 
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("l_orderkey", T.LongType()), T.StructField("count", T.LongType())])
-
-
-def _misra_gries(capacity: int):
+def _misra_gries(capacity: int, key: str):
     """Per-partition Misra-Gries summary with ``capacity`` counters, from exact local counts.
 
     Subtracting the (capacity+1)-th largest local count from every count and keeping
@@ -106,14 +103,14 @@ def _misra_gries(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         for batch in batches:
-            c = batch["l_orderkey"].value_counts()
+            c = batch[key].value_counts()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 4 * capacity:
                 counts = _prune(counts, capacity)
         if counts is None or counts.empty:
             return
         counts = _prune(counts, capacity)
-        yield pd.DataFrame({"l_orderkey": counts.index.astype("int64"), "count": counts.values.astype("int64")})
+        yield pd.DataFrame({key: counts.index.astype("int64"), "count": counts.values.astype("int64")})
 
     return summarize
 
@@ -126,20 +123,22 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def approx_heavy_churn_keys(line_log: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Order keys holding at least a ``phi`` share of distinct line events, within ``eps``.
+def approx_heavy_hitters(events: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Values of ``key`` holding at least a ``phi`` share of distinct events, within ``eps``.
 
     Events are deduplicated by ``event_id`` (a hash shuffle on a unique key, so it
     cannot skew), then each partition keeps a Misra-Gries summary of ``1/eps``
     counters. Summaries are mergeable: summing them and pruning at the
     ``(1/eps + 1)``-th largest count keeps the total undercount within ``eps * N``.
-    Only ``partitions x 1/eps`` rows ever move after the dedup.
+    Only ``partitions x 1/eps`` rows move after the dedup, and at most
+    ``1 / (phi - eps)`` keys are returned. Returns ``key, approx_events``.
     """
     capacity = int(1.0 / eps)
-    events = distinct_events(line_log.select("event_id", "l_orderkey"))
-    n_events = events.groupBy().agg(F.count("*").alias("n"))
-    summaries = events.select("l_orderkey").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("l_orderkey").agg(F.sum("count").alias("count"))
+    distinct = distinct_events(events.select("event_id", key))
+    n_events = distinct.groupBy().agg(F.count("*").alias("n"))
+    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("count", T.LongType())])
+    summaries = distinct.select(F.col(key).cast("bigint").alias(key)).mapInPandas(_misra_gries(capacity, key), schema)
+    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"))
     # Prune the merged summary at its (capacity+1)-th largest counter.
     kth = (
         merged.orderBy(F.col("count").desc()).limit(capacity + 1)
@@ -148,10 +147,15 @@ def approx_heavy_churn_keys(line_log: DataFrame, phi: float = 0.01, eps: float =
     )
     est = F.col("count") - kth.scalar()
     return merged.where(est >= F.lit(phi - eps) * n_events.scalar()).select(
-        "l_orderkey", est.cast("bigint").alias("approx_events")
+        key, est.cast("bigint").alias("approx_events")
     )
 
 
+def approx_heavy_churn_keys(line_log: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """Order keys holding at least a ``phi`` share of distinct line events, within ``eps``."""
+    return approx_heavy_hitters(line_log, "l_orderkey", phi, eps)
+
+
 def lookalike_lines(line_log: DataFrame) -> DataFrame:
     """Current lines that agree on order key, price, discount and ship date but not line number.
 

@@ -34,6 +34,12 @@ from ledgerview.sources.tables import (
 )
 
 DEFAULT_BUCKETS = 16
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(rows: int) -> int:
+    """A bucket count keeping about a million rows per bucket (at least 16)."""
+    return max(DEFAULT_BUCKETS, rows // ROWS_PER_BUCKET)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -43,6 +43,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerview.functions.money import TOTAL_REVENUE_TYPE, line_revenue, total
 from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.joins import PAIR_COLUMNS, ViewParams
+from ledgerview.operators.profile import approx_heavy_hitters
 from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTITY, ORDER_IDENTITY
 from ledgerview.streaming import state as st
 
@@ -70,6 +71,53 @@ def _bucket(identity: tuple[str, ...], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(buckets)).alias("bucket")
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Layout of a streaming view's state, fixed at its first run and reused on restarts.
+
+    ``buckets``: groups of row identities in the stateful stage. ``hot_orders`` /
+    ``hot_customers``: keys holding a large share of the rows (a bounded list);
+    in the stream-stream joins their rows on the large side are spread over
+    ``salts`` sub-keys and their rows on the small side are copied to every
+    sub-key, so no single state partition holds a hot key.
+    """
+
+    buckets: int = DEFAULT_STATE_BUCKETS
+    salts: int = 16
+    hot_orders: tuple[int, ...] = ()
+    hot_customers: tuple[int, ...] = ()
+
+
+SETTINGS_SCHEMA = "buckets int, salts int, hot_orders array<bigint>, hot_customers array<bigint>"
+
+
+def persisted_settings(spark: SparkSession, root: str, proposed: StreamSettings) -> StreamSettings:
+    """The settings stored with a streaming view, or ``proposed`` stored on its first run."""
+    path = f"{root}/_settings"
+    try:
+        row = spark.read.parquet(path).first()
+        return StreamSettings(int(row.buckets), int(row.salts), tuple(row.hot_orders), tuple(row.hot_customers))
+    except AnalysisException:
+        row = (proposed.buckets, proposed.salts, list(proposed.hot_orders), list(proposed.hot_customers))
+        spark.createDataFrame([row], SETTINGS_SCHEMA).write.mode("overwrite").parquet(path)
+        return proposed
+
+
+def _spread(key: str, hot: tuple[int, ...], salts: int, cols: list[str]) -> Column:
+    """Sub-key of a row on the large side: hot keys spread by a hash of the row, others 0."""
+    if not hot:
+        return F.lit(0)
+    return F.when(F.col(key).isin(list(hot)), F.pmod(F.xxhash64(*cols), F.lit(salts))).otherwise(F.lit(0))
+
+
+def _copies(key: str, hot: tuple[int, ...], salts: int) -> Column:
+    """Sub-keys of a row on the small side: every sub-key for hot keys, else 0."""
+    if not hot:
+        return F.lit(0)
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return F.explode(F.when(F.col(key).isin(list(hot)), every).otherwise(F.array(F.lit(0))))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream (a single file or a folder of parts)."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -179,13 +227,22 @@ def _presence_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.readStream.schema(like.schema).parquet(path)
 
 
-def line_delta_stream(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def line_delta_stream(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, settings: StreamSettings = StreamSettings()
+) -> DataFrame:
     """Stage 2 for presence flips: signed joined-line rows from the three presence streams."""
-    c = customers.select(F.col("c_custkey"), F.col("w").alias("w_c"))
-    o = orders.select(*ORDER_IDENTITY, F.col("w").alias("w_o"))
-    l = lines.select(*LINE_IDENTITY, F.col("w").alias("w_l"))
-    lo = l.join(o, l["l_orderkey"] == o["o_orderkey"], "inner")
-    loc = lo.join(c, lo["o_custkey"] == c["c_custkey"], "inner")
+    n = settings.salts
+    c = customers.select("c_custkey", F.col("w").alias("w_c"), _copies("c_custkey", settings.hot_customers, n).alias("salt_c"))
+    o = orders.select(*ORDER_IDENTITY, F.col("w").alias("w_o"), _copies("o_orderkey", settings.hot_orders, n).alias("salt_o"))
+    l = lines.select(
+        *LINE_IDENTITY, F.col("w").alias("w_l"),
+        _spread("l_orderkey", settings.hot_orders, n, list(LINE_IDENTITY)).alias("salt_o"),
+    )
+    lo = l.join(o, (l["l_orderkey"] == o["o_orderkey"]) & (l["salt_o"] == o["salt_o"]), "inner").select(
+        *LINE_IDENTITY, *ORDER_IDENTITY[1:], "w_l", "w_o",
+        _spread("o_custkey", settings.hot_customers, n, list(LINE_IDENTITY)).alias("salt_c"),
+    )
+    loc = lo.join(c, (lo["o_custkey"] == c["c_custkey"]) & (lo["salt_c"] == c["salt_c"]), "inner")
     w = (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int")
     return loc.select(
         *PAIR_COLUMNS, line_revenue().alias("revenue"), F.lit(None).cast("bigint").alias("seq"),
@@ -200,20 +257,35 @@ def _end(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(_OPEN).cast("bigint"))
 
 
-def line_period_delta_stream(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def line_period_delta_stream(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, settings: StreamSettings = StreamSettings()
+) -> DataFrame:
     """Stage 2 for periods: entry and exit rows of every joined pair period."""
-    c = customers.select("c_custkey", F.col("valid_from").alias("c_from"), _end("valid_to").alias("c_to"), F.col("w").alias("w_c"))
-    o = orders.select(*ORDER_IDENTITY, F.col("valid_from").alias("o_from"), _end("valid_to").alias("o_to"), F.col("w").alias("w_o"))
-    l = lines.select(*LINE_IDENTITY, F.col("valid_from").alias("l_from"), _end("valid_to").alias("l_to"), F.col("w").alias("w_l"))
+    n = settings.salts
+    c = customers.select(
+        "c_custkey", F.col("valid_from").alias("c_from"), _end("valid_to").alias("c_to"), F.col("w").alias("w_c"),
+        _copies("c_custkey", settings.hot_customers, n).alias("salt_c"),
+    )
+    o = orders.select(
+        *ORDER_IDENTITY, F.col("valid_from").alias("o_from"), _end("valid_to").alias("o_to"), F.col("w").alias("w_o"),
+        _copies("o_orderkey", settings.hot_orders, n).alias("salt_o"),
+    )
+    l = lines.select(
+        *LINE_IDENTITY, F.col("valid_from").alias("l_from"), _end("valid_to").alias("l_to"), F.col("w").alias("w_l"),
+        _spread("l_orderkey", settings.hot_orders, n, list(LINE_IDENTITY)).alias("salt_o"),
+    )
     lo = l.join(
         o,
-        (l["l_orderkey"] == o["o_orderkey"])
+        (l["l_orderkey"] == o["o_orderkey"]) & (l["salt_o"] == o["salt_o"])
         & (F.greatest(l["l_from"], o["o_from"]) < F.least(l["l_to"], o["o_to"])),
         "inner",
+    ).select(
+        *LINE_IDENTITY, *ORDER_IDENTITY[1:], "l_from", "l_to", "o_from", "o_to", "w_l", "w_o",
+        _spread("o_custkey", settings.hot_customers, n, list(LINE_IDENTITY)).alias("salt_c"),
     )
     loc = lo.join(
         c,
-        (lo["o_custkey"] == c["c_custkey"])
+        (lo["o_custkey"] == c["c_custkey"]) & (lo["salt_c"] == c["salt_c"])
         & (F.greatest(lo["l_from"], lo["o_from"], c["c_from"]) < F.least(lo["l_to"], lo["o_to"], c["c_to"])),
         "inner",
     )
@@ -230,12 +302,15 @@ def line_period_delta_stream(customers: DataFrame, orders: DataFrame, lines: Dat
     )
 
 
-def run_line_deltas(spark: SparkSession, layout: StreamLayout, schemas: dict[str, DataFrame], periods: bool) -> None:
+def run_line_deltas(
+    spark: SparkSession, layout: StreamLayout, schemas: dict[str, DataFrame], periods: bool, settings: StreamSettings
+) -> None:
     join = line_period_delta_stream if periods else line_delta_stream
     deltas = join(
         _presence_stream(spark, layout.presence("customer"), schemas["customer"]),
         _presence_stream(spark, layout.presence("orders"), schemas["orders"]),
         _presence_stream(spark, layout.presence("lineitem"), schemas["lineitem"]),
+        settings,
     )
     query = (
         deltas.writeStream.format("parquet")
@@ -336,33 +411,24 @@ DELTA_SCHEMA = (
 )
 
 
-def persisted_buckets(spark: SparkSession, root: str, proposed: int) -> int:
-    """The state bucket count of a streaming view: fixed at its first run, reused on restarts."""
-    path = f"{root}/_state_buckets"
-    try:
-        return int(spark.read.parquet(path).first()[0])
-    except AnalysisException:
-        spark.createDataFrame([(int(proposed),)], "buckets int").write.mode("overwrite").parquet(path)
-        return int(proposed)
-
-
 def run_view_from_streams(
     spark: SparkSession,
     inputs: dict[str, DataFrame],
     root: str,
     params: ViewParams = ViewParams(),
     order=LOG_ORDER,
-    buckets: int = DEFAULT_STATE_BUCKETS,
+    settings: StreamSettings = StreamSettings(),
 ) -> StreamLayout:
     """Run all stages over everything available in the three input streams.
 
     ``inputs`` maps ``customer``, ``orders``, ``lineitem`` to streaming frames of
     change events. Running again with the same ``root`` resumes every stage from
-    its checkpoint and processes only new input. ``buckets`` (the number of
-    identity groups of the stateful stage) is fixed by the first run.
+    its checkpoint and processes only new input. ``settings`` are fixed by the
+    first run.
     """
     layout = StreamLayout(root.rstrip("/"))
-    buckets = persisted_buckets(spark, layout.root, buckets)
+    settings = persisted_settings(spark, layout.root, settings)
+    buckets = settings.buckets
     filters = {
         "customer": (params.customer_filter(), CUSTOMER_IDENTITY),
         "orders": (params.order_filter(), ORDER_IDENTITY),
@@ -373,7 +439,7 @@ def run_view_from_streams(
         run_stage_one(
             inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"stage1_{name}"), order, buckets
         )
-    run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods)
+    run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods, settings)
     run_totals(spark, layout, DELTA_SCHEMA)
     return layout
 
@@ -383,6 +449,27 @@ def log_buckets(spark: SparkSession, data_dir: str) -> int:
     return state_buckets_for(spark.read.parquet(f"{data_dir.rstrip('/')}/line_log.parquet").count())
 
 
+HOT_SHARE = 0.01
+
+
+def log_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
+    """Settings for a view over the logs in ``data_dir``: buckets by size, hot keys by share.
+
+    Hot orders hold at least 1% of the line events, hot customers 1% of the order
+    events; each list holds at most about 110 keys, so it is safe to collect.
+    """
+    base = data_dir.rstrip("/")
+    lines = spark.read.parquet(f"{base}/line_log.parquet")
+    orders = spark.read.parquet(f"{base}/order_log.parquet")
+    hot_orders = approx_heavy_hitters(lines, "l_orderkey", HOT_SHARE, HOT_SHARE / 10)
+    hot_customers = approx_heavy_hitters(orders, "o_custkey", HOT_SHARE, HOT_SHARE / 10)
+    return StreamSettings(
+        buckets=state_buckets_for(lines.count()),
+        hot_orders=tuple(sorted(r[0] for r in hot_orders.collect())),
+        hot_customers=tuple(sorted(r[0] for r in hot_customers.collect())),
+    )
+
+
 def log_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "customer": stream_table(spark, data_dir, "cust_log"),

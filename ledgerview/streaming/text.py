@@ -20,6 +20,7 @@ from ledgerview.streaming.pipeline import (
     DEFAULT_STATE_BUCKETS,
     FEED_ORDER,
     StreamLayout,
+    StreamSettings,
     _run,
     run_view_from_streams,
 )
@@ -57,7 +58,7 @@ def run_text_stream(
         )
         _run(query)
         decoded[feed] = lines.where("ok")
-    return run_view_from_streams(spark, decoded, root, params, order=FEED_ORDER, buckets=buckets)
+    return run_view_from_streams(spark, decoded, root, params, order=FEED_ORDER, settings=StreamSettings(buckets=buckets))
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

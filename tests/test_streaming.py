@@ -41,11 +41,15 @@ def test_stream_view_over_out_of_order_batches_and_restart(spark, sf001, tmp_pat
     target = str(tmp_path / "inputs")
     logs, frames = split_logs(spark, sf001, target)
     root = work_dir(spark, "stream-test")
+    # Hot order and customer keys are salted in the joins; order 1 and customer 1 are hot here.
+    settings = stream.log_settings(spark, sf001)
+    assert 1 in settings.hot_orders and 1 in settings.hot_customers
     # First run sees two of the four parts; the second run resumes and sees all of them.
-    stream.run_view_from_streams(spark, readers(spark, frames, target, [0, 1]), root)
+    stream.run_view_from_streams(spark, readers(spark, frames, target, [0, 1]), root, settings=settings)
     first = stream.live_view(spark, stream.StreamLayout(root))
     assert first.count() > 0
     layout = stream.run_view_from_streams(spark, readers(spark, frames, target, [0, 1, 2, 3]), root)
+    assert stream.persisted_settings(spark, root, stream.StreamSettings()) == settings
     batch_view = shipping_priority_as_of(logs)
     assert rows(stream.live_view(spark, layout)) == rows(batch_view)
 
