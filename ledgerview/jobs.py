@@ -359,8 +359,9 @@ def stream_normalize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    buckets = snapshots.buckets_for(read_table(spark, data_dir, "line_log").count())
     return stream_jobs.snapshot_upserts(spark, {n: stream.stream_table(spark, data_dir, n) for n in LOG_NAMES},
-                                        work_dir(spark, "stream-snapshots"))
+                                        work_dir(spark, "stream-snapshots"), buckets)
 
 
 def stream_duplicate_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

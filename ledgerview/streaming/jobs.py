@@ -10,7 +10,7 @@ from ledgerview.operators import aggregates, joins
 from ledgerview.operators.history import order_report_json
 from ledgerview.operators.joins import ViewParams
 from ledgerview.operators.running import running_totals
-from ledgerview.plans.snapshots import merge_events, snapshot_summary
+from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
 from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, _run, latest_per_key, stateful_by_identity
@@ -54,14 +54,21 @@ def normalize_streams(
     return latest.where("kept").select("log", "event_id", "seq", "op")
 
 
-def snapshot_upserts(spark: SparkSession, logs: dict[str, DataFrame], root: str) -> DataFrame:
-    """Stream each log into its snapshot table, merging every micro-batch on row identity."""
+def snapshot_upserts(
+    spark: SparkSession, logs: dict[str, DataFrame], root: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Stream each log into its snapshot table, merging every micro-batch on row identity.
+
+    A merge rewrites only the snapshot buckets its micro-batch touches, and
+    folding already-applied events changes nothing, so a replayed micro-batch
+    leaves the snapshots unchanged.
+    """
     root = root.rstrip("/")
     for name in LOG_NAMES:
         path = f"{root}/{SNAPSHOT_OF_LOG[name]}"
 
         def merge(batch: DataFrame, batch_id: int, name=name, path=path) -> None:
-            merge_events(spark, path, batch, IDENTITY_OF_LOG[name], ATTRIBUTES_OF_LOG[name])
+            merge_events(spark, path, batch, IDENTITY_OF_LOG[name], ATTRIBUTES_OF_LOG[name], buckets)
 
         query = (
             logs[name].writeStream.foreachBatch(merge)
