@@ -29,14 +29,15 @@ from ledgerview.streaming.pipeline import (
 def feed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """A feed folder as a stream of ``file_name, line_no, line`` (file names as ``<feed>/<name>``)."""
     files = spark.readStream.format("text").option("wholetext", "true").load(folder)
+    # The final line terminator ends the last line; it does not start an empty one.
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     exploded = files.select(
         F.concat(F.lit(f"{feed}/"), F.col("_metadata.file_name")).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n", -1)).alias("n"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+    )
+    return exploded.select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line")
     )
-    # A final line terminator leaves one empty element at the end: not a line.
-    body = exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == F.lit(""))))
-    return body.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
 
 
 def run_text_stream(
