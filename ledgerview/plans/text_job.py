@@ -19,7 +19,7 @@ from ledgerview.plans.shipping_priority import aggregate_view
 from ledgerview.sources.tables import CUSTOMER_IDENTITY, LINE_IDENTITY, ORDER_IDENTITY
 from ledgerview.sources.text_feeds import DECODERS, FEEDS, quarantine_feed, scan_feed, with_arrival
 
-FEED_ORDER = ("file_name", "line_no")
+feed_order = ("file_name", "line_no")
 
 
 def decoded_feeds(texts: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -45,9 +45,9 @@ def event_order(texts: dict[str, DataFrame]) -> DataFrame:
 
 def view_from_feeds(decoded: dict[str, DataFrame], params: ViewParams = ViewParams()) -> DataFrame:
     """The shipping-priority view over the rows current at the end of each feed."""
-    customers = current_rows(decoded["customer"], CUSTOMER_IDENTITY, where=params.customer_filter(), order=FEED_ORDER)
-    orders = current_rows(decoded["orders"], ORDER_IDENTITY, where=params.order_filter(), order=FEED_ORDER)
-    lines = current_rows(decoded["lineitem"], LINE_IDENTITY, where=params.line_filter(), order=FEED_ORDER)
+    customers = current_rows(decoded["customer"], CUSTOMER_IDENTITY, where=params.customer_filter(), order=feed_order)
+    orders = current_rows(decoded["orders"], ORDER_IDENTITY, where=params.order_filter(), order=feed_order)
+    lines = current_rows(decoded["lineitem"], LINE_IDENTITY, where=params.line_filter(), order=feed_order)
     return aggregate_view(joined_lines(lines, live_orders(customers, orders, params), params))
 
 

@@ -13,7 +13,7 @@ from ledgerview.operators.running import running_totals
 from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
-from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, _run, latest_per_key, stateful_by_identity
+from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, run_to_end, latest_per_key, stateful_by_identity
 
 
 def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
@@ -25,7 +25,7 @@ def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
 
 
 NORMALIZED_SCHEMA = "log string, event_id bigint, seq bigint, op string, kept boolean, version bigint"
@@ -76,7 +76,7 @@ def snapshot_upserts(
             .trigger(availableNow=True)
             .start()
         )
-        _run(query)
+        run_to_end(query)
     return snapshot_summary(spark, root)
 
 

@@ -48,12 +48,12 @@ from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTIT
 from ledgerview.streaming import state as st
 
 
-def LOG_ORDER() -> tuple[Column, Column, Column, Column]:
+def log_order() -> tuple[Column, Column, Column, Column]:
     """Event order of change logs: ``seq``, then ``event_id``; events are named by ``event_id``."""
     return F.lit(""), F.col("seq"), F.col("event_id"), F.col("event_id")
 
 
-def FEED_ORDER() -> tuple[Column, Column, Column, Column]:
+def feed_order() -> tuple[Column, Column, Column, Column]:
     """Event order of text feeds: ``file_name``, then ``line_no``."""
     return F.col("file_name"), F.col("line_no"), F.lit(0).cast("bigint"), F.col("line_no")
 
@@ -143,7 +143,7 @@ def _with_order(events: DataFrame, order) -> DataFrame:
 
 def stateful_by_identity(
     events: DataFrame, identity: tuple[str, ...], step, out_schema: str, out_columns: list[str],
-    buckets: int, order=LOG_ORDER, ident: Column | None = None,
+    buckets: int, order=log_order, ident: Column | None = None,
 ) -> DataFrame:
     """Run a per-identity state step over a stream, grouped by hash bucket of the identity."""
     ordered = _with_order(events, order).select(
@@ -168,7 +168,7 @@ def period_changes(events: DataFrame, identity: tuple[str, ...], buckets: int =
 
 
 def presence_changes(
-    events: DataFrame, identity: tuple[str, ...], order=LOG_ORDER, buckets: int = DEFAULT_STATE_BUCKETS
+    events: DataFrame, identity: tuple[str, ...], order=log_order, buckets: int = DEFAULT_STATE_BUCKETS
 ) -> DataFrame:
     """Streaming presence flips (``identity..., w``) of the row identities in ``events``."""
     schema = _identity_schema(events, identity) + ", w int"
@@ -177,14 +177,14 @@ def presence_changes(
 
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one streaming view: checkpoints, presence tables, delta table, sink."""
+    """Folders of one streaming view: checkpoints, stage-one tables, delta table, sink."""
 
     root: str
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def presence(self, name: str) -> str:
+    def stage_one(self, name: str) -> str:
         return f"{self.root}/stage1/{name}"
 
     @property
@@ -196,18 +196,19 @@ class StreamLayout:
         return f"{self.root}/group_updates"
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a query started with ``availableNow`` and raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def run_stage_one(
-    events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=LOG_ORDER,
+    events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=log_order,
     buckets: int = DEFAULT_STATE_BUCKETS,
 ) -> None:
     """Stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
-    if order is LOG_ORDER:
+    if order is log_order:
         changes = period_changes(events, identity, buckets)
     else:
         changes = presence_changes(events, identity, order, buckets)
@@ -220,7 +221,7 @@ def run_stage_one(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
 
 
 def _presence_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -307,9 +308,9 @@ def run_line_deltas(
 ) -> None:
     join = line_period_delta_stream if periods else line_delta_stream
     deltas = join(
-        _presence_stream(spark, layout.presence("customer"), schemas["customer"]),
-        _presence_stream(spark, layout.presence("orders"), schemas["orders"]),
-        _presence_stream(spark, layout.presence("lineitem"), schemas["lineitem"]),
+        _presence_stream(spark, layout.stage_one("customer"), schemas["customer"]),
+        _presence_stream(spark, layout.stage_one("orders"), schemas["orders"]),
+        _presence_stream(spark, layout.stage_one("lineitem"), schemas["lineitem"]),
         settings,
     )
     query = (
@@ -320,7 +321,7 @@ def run_line_deltas(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
 
 
 def upsert_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -369,7 +370,7 @@ def run_totals(spark: SparkSession, layout: StreamLayout, delta_schema) -> None:
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
 
 
 def latest_per_key(updates: DataFrame, keys: tuple[str, ...], version: str = "batch_id") -> DataFrame:
@@ -416,7 +417,7 @@ def run_view_from_streams(
     inputs: dict[str, DataFrame],
     root: str,
     params: ViewParams = ViewParams(),
-    order=LOG_ORDER,
+    order=log_order,
     settings: StreamSettings = StreamSettings(),
 ) -> StreamLayout:
     """Run all stages over everything available in the three input streams.
@@ -434,10 +435,10 @@ def run_view_from_streams(
         "orders": (params.order_filter(), ORDER_IDENTITY),
         "lineitem": (params.line_filter(), LINE_IDENTITY),
     }
-    periods = order is LOG_ORDER
+    periods = order is log_order
     for name, (where, identity) in filters.items():
         run_stage_one(
-            inputs[name].where(where), identity, layout.presence(name), layout.checkpoint(f"stage1_{name}"), order, buckets
+            inputs[name].where(where), identity, layout.stage_one(name), layout.checkpoint(f"stage1_{name}"), order, buckets
         )
     run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods, settings)
     run_totals(spark, layout, DELTA_SCHEMA)

@@ -18,10 +18,10 @@ from ledgerview.operators.joins import ViewParams
 from ledgerview.sources.text_feeds import DECODERS, FEEDS
 from ledgerview.streaming.pipeline import (
     DEFAULT_STATE_BUCKETS,
-    FEED_ORDER,
+    feed_order,
     StreamLayout,
     StreamSettings,
-    _run,
+    run_to_end,
     run_view_from_streams,
 )
 
@@ -57,9 +57,9 @@ def run_text_stream(
             .trigger(availableNow=True)
             .start()
         )
-        _run(query)
+        run_to_end(query)
         decoded[feed] = lines.where("ok")
-    return run_view_from_streams(spark, decoded, root, params, order=FEED_ORDER, settings=StreamSettings(buckets=buckets))
+    return run_view_from_streams(spark, decoded, root, params, order=feed_order, settings=StreamSettings(buckets=buckets))
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
