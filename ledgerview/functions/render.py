@@ -1,6 +1,6 @@
 """Rendering of view rows as result text lines.
 
-The result line format of the original job (values appear verbatim):
+The result line format read by consumers of the result files (values appear verbatim):
 ``RealTimeResult(isValid=true, l_orderkey=10, o_orderdate=1995-03-01, o_shippriority=0, revenue=90.00)``
 Dates print as ``yyyy-mm-dd`` and revenue with exactly two decimals.
 """

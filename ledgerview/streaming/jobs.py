@@ -104,7 +104,7 @@ def duplicate_key_alerts(
 
 
 def result_text(spark: SparkSession, logs: ChangeLogs, root: str, params: ViewParams = ViewParams()) -> DataFrame:
-    """The original job's result sink: one text line per joined-line change, in update order.
+    """The per-event result sink: one text line per joined-line change, in update order.
 
     Lines are numbered over the whole update history (a block-wise running count,
     so no single task numbers them all) and written range-partitioned by that
