@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.functions.money import line_revenue
-from ledgerview.operators.changelog import current_rows, distinct_events, is_insert
+from ledgerview.operators.changelog import current_rows, distinct_events
 from ledgerview.sources.tables import IDENTITY_OF_LOG, LINE_IDENTITY, LOG_NAMES, ChangeLogs
 
 
+def _insert_op() -> F.Column:
+    """An explicit insert: ``INSERT`` or null (any other token is neither insert nor delete)."""
+    return F.col("op").isNull() | (F.col("op") == F.lit("INSERT"))
+
+
+def _delete_op() -> F.Column:
+    return F.col("op") == F.lit("DELETE")
+
+
 def changelog_profile(logs: ChangeLogs) -> DataFrame:
     """Inserts and deletes of each commit in each log; redelivered copies count once."""
     parts = []
@@ -23,8 +32,8 @@ def changelog_profile(logs: ChangeLogs) -> DataFrame:
             .groupBy("seq")
             .agg(
                 F.count_distinct("event_id").alias("events"),
-                F.count_distinct(F.when(is_insert(), F.col("event_id"))).alias("inserts"),
-                F.count_distinct(F.when(~is_insert(), F.col("event_id"))).alias("deletes"),
+                F.count_distinct(F.when(_insert_op(), F.col("event_id"))).alias("inserts"),
+                F.count_distinct(F.when(_delete_op(), F.col("event_id"))).alias("deletes"),
             )
             .select(F.lit(name).alias("log"), "seq", "events", "inserts", "deletes")
         )
@@ -79,8 +88,8 @@ def churn_per_key(line_log: DataFrame) -> DataFrame:
         .groupBy("l_orderkey")
         .agg(
             F.count("*").alias("events"),
-            F.count(F.when(is_insert(), 1)).alias("inserts"),
-            F.count(F.when(~is_insert(), 1)).alias("deletes"),
+            F.count(F.when(_insert_op(), 1)).alias("inserts"),
+            F.count(F.when(_delete_op(), 1)).alias("deletes"),
         )
     )
 

@@ -284,14 +284,14 @@ DEDUP_LINE_EVENTS_SQL = "SELECT DISTINCT * FROM line_log"
 
 def _profile(log: str) -> str:
     return f"""SELECT '{log}' AS log, seq, count(DISTINCT event_id) AS events,
-  count(DISTINCT CASE WHEN coalesce(op, 'INSERT') <> 'DELETE' THEN event_id END) AS inserts,
+  count(DISTINCT CASE WHEN op IS NULL OR op = 'INSERT' THEN event_id END) AS inserts,
   count(DISTINCT CASE WHEN op = 'DELETE' THEN event_id END) AS deletes FROM {log} GROUP BY seq"""
 
 
 CHANGELOG_PROFILE_SQL = f"{_profile('cust_log')} UNION ALL {_profile('order_log')} UNION ALL {_profile('line_log')}"
 
 HEAVY_CHURN_SQL = """SELECT l_orderkey, count(*) AS events,
-  count(*) FILTER (WHERE coalesce(op, 'INSERT') <> 'DELETE') AS inserts, count(*) FILTER (WHERE op = 'DELETE') AS deletes,
+  count(*) FILTER (WHERE op IS NULL OR op = 'INSERT') AS inserts, count(*) FILTER (WHERE op = 'DELETE') AS deletes,
   CAST(row_number() OVER (ORDER BY count(*) DESC, l_orderkey) AS INTEGER) AS rank
 FROM (SELECT DISTINCT event_id, l_orderkey, op FROM line_log) GROUP BY l_orderkey ORDER BY rank LIMIT 10"""
 
@@ -367,3 +367,12 @@ SELECT l_orderkey, o_orderdate, o_shippriority,
 FROM cl JOIN co ON l_orderkey = o_orderkey WHERE o_custkey IN (SELECT c_custkey FROM cc) GROUP BY ALL"""
 
 STREAM_TOTALS_SQL = f"SELECT *, lines > 0 AS is_valid FROM ({RETRACTABLE_SUM_SQL})"
+
+RESULT_LINES_IN_ORDER_SQL = f"""WITH u AS ({RUNNING_UPDATES_SQL}),
+n AS (SELECT *, row_number() OVER (ORDER BY seq, w, l_linenumber, l_extendedprice, l_discount, l_shipdate, o_custkey,
+                                            l_orderkey, o_orderdate, o_shippriority) AS ordinal FROM u)
+SELECT ordinal, seq,
+  printf('RealTimeResult(isValid=%s, l_orderkey=%d, o_orderdate=%s, o_shippriority=%d, revenue=%s)',
+         CASE WHEN is_valid THEN 'true' ELSE 'false' END, l_orderkey, strftime(o_orderdate, '%Y-%m-%d'),
+         o_shippriority, revenue::VARCHAR) AS line
+FROM n"""

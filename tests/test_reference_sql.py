@@ -34,6 +34,7 @@ CASES = [
     (jobs.waiting_lines, sql.WAITING_LINES_SQL),
     (jobs.waiting_orders, sql.WAITING_ORDERS_SQL),
     (jobs.write_result_text, sql.RESULT_TEXT_SQL),
+    (jobs.stream_result_text, sql.RESULT_LINES_IN_ORDER_SQL),
     (jobs.filter_segment, sql.FILTER_SEGMENT_SQL),
     (jobs.filter_order_date, sql.FILTER_ORDER_DATE_SQL),
     (jobs.filter_ship_date, sql.FILTER_SHIP_DATE_SQL),
