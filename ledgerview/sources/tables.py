@@ -67,19 +67,6 @@ def cutoff_date(cutoff: str) -> Column:
     return F.lit(cutoff).cast("date")
 
 
-def as_insert_only(df: DataFrame) -> DataFrame:
-    """Give a plain table the change-log columns: one insert per row, all at commit 0.
-
-    Every row gets its own ``event_id`` so repeated rows stay repeated.
-    """
-    return df.select(
-        F.monotonically_increasing_id().alias("event_id"),
-        F.lit(0).cast("bigint").alias("seq"),
-        F.lit("INSERT").alias("op"),
-        *df.columns,
-    )
-
-
 def customers_from_table(customer: DataFrame) -> DataFrame:
     """Adapt the shared ``customer`` table to the log's identity columns."""
     return customer.select(F.col("c_custkey").cast("bigint"), F.col("c_mktsegment").cast("string"))

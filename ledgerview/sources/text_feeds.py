@@ -153,11 +153,6 @@ def with_arrival(events: DataFrame) -> DataFrame:
     return ran.withColumn("arrival", F.col("arrival").cast("bigint"))
 
 
-def as_change_log(events: DataFrame) -> DataFrame:
-    """A decoded feed with arrival order as a change log: ``seq = event_id = arrival``."""
-    return events.withColumn("seq", F.col("arrival")).withColumn("event_id", F.col("arrival"))
-
-
 # ---------------------------------------------------------------- export
 
 
