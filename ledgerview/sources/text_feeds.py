@@ -68,16 +68,21 @@ def _last_is_delete(fields: Column) -> Column:
     return F.coalesce(F.try_element_at(fields, F.lit(-1)) == F.lit("DELETE"), F.lit(False))
 
 
+def _split(text: DataFrame) -> DataFrame:
+    """Add the field array once, as its own column, so every field reads the same split."""
+    return text.select("*", _fields(F.col("line")).alias("_f"))
+
+
 def decode_customer(text: DataFrame) -> DataFrame:
     """Adds ``ok`` plus the typed customer columns and ``op`` to each feed line."""
-    f = _fields(F.col("line"))
+    f = F.col("_f")
     n = F.size(f)
     key, key_ok = _typed(_field(f, 0), _INTEGER, "bigint")
     op_field = _field(f, 8)
     op_ok = (n != 9) | op_field.isin("INSERT", "DELETE")
     ok = (n >= 7) & key_ok & op_ok
-    return text.select(
-        "*",
+    return _split(text).select(
+        *text.columns,
         F.coalesce(ok, F.lit(False)).alias("ok"),
         key.alias("c_custkey"),
         _field(f, 6).alias("c_mktsegment"),
@@ -87,44 +92,45 @@ def decode_customer(text: DataFrame) -> DataFrame:
 
 def decode_orders(text: DataFrame) -> DataFrame:
     """Adds ``ok`` plus the typed order identity and ``op`` to each feed line."""
-    f = _fields(F.col("line"))
-    n = F.size(f)
-    orderkey, orderkey_ok = _typed(_field(f, 0), _INTEGER, "bigint")
-    custkey, custkey_ok = _typed(_field(f, 1), _INTEGER, "bigint")
-    orderdate, orderdate_ok = _date(_field(f, 4))
-    prio, prio_ok = _typed(_field(f, 7), _INTEGER, "int")
-    ok = (n >= 8) & orderkey_ok & custkey_ok & orderdate_ok & prio_ok
-    return text.select(
-        "*",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        orderkey.alias("o_orderkey"),
-        custkey.alias("o_custkey"),
-        orderdate.alias("o_orderdate"),
-        prio.alias("o_shippriority"),
+    f = F.col("_f")
+    typed = _split(text).select(
+        *text.columns,
+        F.size(f).alias("_n"),
+        _typed(_field(f, 0), _INTEGER, "bigint")[0].alias("o_orderkey"),
+        _typed(_field(f, 1), _INTEGER, "bigint")[0].alias("o_custkey"),
+        _date(_field(f, 4))[0].alias("o_orderdate"),
+        _typed(_field(f, 7), _INTEGER, "int")[0].alias("o_shippriority"),
         F.when(_last_is_delete(f), F.lit("DELETE")).otherwise(F.lit("INSERT")).alias("op"),
     )
+    ok = (F.col("_n") >= 8) & F.col("o_orderkey").isNotNull() & F.col("o_custkey").isNotNull() & (
+        F.col("o_orderdate").isNotNull() & F.col("o_shippriority").isNotNull()
+    )
+    return typed.select(
+        *text.columns, F.coalesce(ok, F.lit(False)).alias("ok"),
+        "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority", "op",
+    )
 
 
 def decode_lineitem(text: DataFrame) -> DataFrame:
     """Adds ``ok`` plus the typed line identity (exact decimals) and ``op`` to each feed line."""
-    f = _fields(F.col("line"))
-    n = F.size(f)
-    orderkey, orderkey_ok = _typed(_field(f, 0), _INTEGER, "bigint")
-    linenumber, linenumber_ok = _typed(_field(f, 3), _INTEGER, "int")
-    price, price_ok = _typed(_field(f, 5), _DECIMAL, "decimal(15,2)")
-    discount, discount_ok = _typed(_field(f, 6), _DECIMAL, "decimal(15,2)")
-    shipdate, shipdate_ok = _date(_field(f, 10))
-    ok = (n >= 11) & orderkey_ok & linenumber_ok & price_ok & discount_ok & shipdate_ok
-    return text.select(
-        "*",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        orderkey.alias("l_orderkey"),
-        linenumber.alias("l_linenumber"),
-        price.alias("l_extendedprice"),
-        discount.alias("l_discount"),
-        shipdate.alias("l_shipdate"),
+    f = F.col("_f")
+    typed = _split(text).select(
+        *text.columns,
+        F.size(f).alias("_n"),
+        _typed(_field(f, 0), _INTEGER, "bigint")[0].alias("l_orderkey"),
+        _typed(_field(f, 3), _INTEGER, "int")[0].alias("l_linenumber"),
+        _typed(_field(f, 5), _DECIMAL, "decimal(15,2)")[0].alias("l_extendedprice"),
+        _typed(_field(f, 6), _DECIMAL, "decimal(15,2)")[0].alias("l_discount"),
+        _date(_field(f, 10))[0].alias("l_shipdate"),
         F.when(_last_is_delete(f), F.lit("DELETE")).otherwise(F.lit("INSERT")).alias("op"),
     )
+    ok = (F.col("_n") >= 11) & F.col("l_orderkey").isNotNull() & F.col("l_linenumber").isNotNull() & (
+        F.col("l_extendedprice").isNotNull() & F.col("l_discount").isNotNull() & F.col("l_shipdate").isNotNull()
+    )
+    return typed.select(
+        *text.columns, F.coalesce(ok, F.lit(False)).alias("ok"),
+        "l_orderkey", "l_linenumber", "l_extendedprice", "l_discount", "l_shipdate", "op",
+    )
 
 
 DECODERS = {"customer": decode_customer, "orders": decode_orders, "lineitem": decode_lineitem}
