@@ -203,11 +203,11 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def run_stage_one(
+def start_stage_one(
     events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=log_order,
     buckets: int = DEFAULT_STATE_BUCKETS,
-) -> None:
-    """Stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
+):
+    """Start stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
     if order is log_order:
         changes = period_changes(events, identity, buckets)
     else:
@@ -221,7 +221,7 @@ def run_stage_one(
         .trigger(availableNow=True)
         .start()
     )
-    run_to_end(query)
+    return query
 
 
 def _presence_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -436,10 +436,15 @@ def run_view_from_streams(
         "lineitem": (params.line_filter(), LINE_IDENTITY),
     }
     periods = order is log_order
-    for name, (where, identity) in filters.items():
-        run_stage_one(
+    # The three inputs' stage-one queries are independent: run them side by side.
+    started = [
+        start_stage_one(
             inputs[name].where(where), identity, layout.stage_one(name), layout.checkpoint(f"stage1_{name}"), order, buckets
         )
+        for name, (where, identity) in filters.items()
+    ]
+    for query in started:
+        run_to_end(query)
     run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods, settings)
     run_totals(spark, layout, DELTA_SCHEMA)
     return layout
