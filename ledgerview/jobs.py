@@ -81,10 +81,12 @@ def q3_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q3_all_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view for every segment value held by a current customer (dirty variants are their own segments)."""
     return sp.shipping_priority_all_segments(_logs(spark, data_dir), DEFAULT)
 
 
 def q3_top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten groups of the final view with the highest revenue, ranked as standard Q3 presents them."""
     return sp.top_orders(sp.shipping_priority_as_of(_logs(spark, data_dir), DEFAULT), 10)
 
 
@@ -105,6 +107,7 @@ def q3_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_summary_per_seq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined lines, group count and total revenue of the view after every commit of the logs."""
     logs = _logs(spark, data_dir)
     seqs = logs.customers.select("seq").unionByName(logs.orders.select("seq")).unionByName(logs.lines.select("seq"))
     return aggregates.summary_per_seq(joins.revenue_deltas(logs, DEFAULT), seqs)
@@ -114,48 +117,59 @@ def view_summary_per_seq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry (w = 1) and exit (w = -1) of a line-and-order pair in the joined set, by commit."""
     return joins.revenue_deltas(_logs(spark, data_dir), DEFAULT)
 
 
 def retractable_revenue_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and joined-line count per group over all deltas, keeping groups that emptied."""
     return aggregates.retractable_sum(joins.revenue_deltas(_logs(spark, data_dir), DEFAULT))
 
 
 def running_revenue_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every delta, its group's new running revenue, line count and validity."""
     return aggregates.running_updates(joins.revenue_deltas(_logs(spark, data_dir), DEFAULT))
 
 
 def group_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tombstone each time a group loses its last joined line."""
     return aggregates.tombstones(joins.revenue_deltas(_logs(spark, data_dir), DEFAULT))
 
 
 def joined_line_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each joined line-and-order pair's maximal periods of being joined, as commit ranges."""
     periods = joins.pair_periods(_logs(spark, data_dir), DEFAULT)
     return periods.select(*PAIR_COLUMNS, "revenue", "valid_from", "valid_to")
 
 
 def late_parent_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of stored lines into the joined set caused by their order or customer arriving."""
     return joins.late_parent_releases(_logs(spark, data_dir), DEFAULT)
 
 
 def cascade_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits from the joined set caused by the order or customer leaving while the line stays."""
     return joins.cascade_retractions(_logs(spark, data_dir), DEFAULT)
 
 
 def semi_join_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders dated before the cutoff whose customer is currently in the segment."""
     customers, orders, _ = joins.current_inputs(_logs(spark, data_dir), DEFAULT)
     return joins.live_orders(customers, orders, DEFAULT).select(*ORDER_IDENTITY)
 
 
 def join_lineitems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines shipped after the cutoff, each paired with every live order of its key."""
     return joins.current_joined_lines(_logs(spark, data_dir), DEFAULT)
 
 
 def waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines shipped after the cutoff that have no live order yet."""
     return joins.waiting_lines(_logs(spark, data_dir), DEFAULT)
 
 
 def waiting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders dated before the cutoff that have no current customer in the segment."""
     return joins.waiting_orders(_logs(spark, data_dir), DEFAULT)
 
 
@@ -175,18 +189,22 @@ def write_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer change events of the segment, inserts and deletes alike, rows unchanged."""
     return read_table(spark, data_dir, "cust_log").where(DEFAULT.customer_filter())
 
 
 def filter_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order change events dated strictly before the cutoff, rows unchanged."""
     return read_table(spark, data_dir, "order_log").where(DEFAULT.order_filter())
 
 
 def filter_ship_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line change events shipped strictly after the cutoff, rows unchanged."""
     return read_table(spark, data_dir, "line_log").where(DEFAULT.line_filter())
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct line event's revenue, rounded half-up to cents."""
     return profile.line_event_revenue(read_table(spark, data_dir, "line_log"))
 
 
@@ -194,38 +212,47 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer log folded into its current rows."""
     return current_rows(read_table(spark, data_dir, "cust_log"), CUSTOMER_IDENTITY, CUSTOMER_ATTRIBUTES)
 
 
 def current_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order log folded into its current rows."""
     return current_rows(read_table(spark, data_dir, "order_log"), ORDER_IDENTITY, ORDER_ATTRIBUTES)
 
 
 def current_line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line log folded into its current rows."""
     return current_rows(read_table(spark, data_dir, "line_log"), LINE_IDENTITY, LINE_ATTRIBUTES)
 
 
 def normalize_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the three logs that change the current rows."""
     return history.normalized_changelog(_logs(spark, data_dir))
 
 
 def changelog_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events that change nothing: inserts of present rows, deletes of absent ones."""
     return history.changelog_anomalies(_logs(spark, data_dir))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order identity's maximal periods of being current."""
     return history.order_version_history(read_table(spark, data_dir, "order_log"))
 
 
 def key_presence_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order key, the commits at which its number of current rows changes."""
     return history.key_presence_changes(read_table(spark, data_dir, "order_log"))
 
 
 def customer_presence_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer key, the commits at which it enters or leaves the segment."""
     return history.customer_presence_changes(read_table(spark, data_dir, "cust_log"), DEFAULT.segment)
 
 
 def current_order_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live order key, the current row with the latest last event."""
     return history.current_order_attributes(read_table(spark, data_dir, "order_log"))
 
 
@@ -248,6 +275,7 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changes_into_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the logs commit by commit to three bucketed snapshot tables; one summary row each."""
     logs = _logs(spark, data_dir)
     buckets = snapshots.buckets_for(logs.lines.count())
     return snapshots.merge_changes_into_snapshots(spark, logs, work_dir(spark, "snapshots"), buckets=buckets)
@@ -257,26 +285,32 @@ def merge_changes_into_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dedup_redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line log with one row per event id."""
     return profile.dedup_events(read_table(spark, data_dir, "line_log"))
 
 
 def changelog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts and deletes of each commit in each log, copies counted once."""
     return profile.changelog_profile(_logs(spark, data_dir))
 
 
 def validate_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the logs that breaks a schema rule, with the problem found."""
     return profile.validate_change_logs(_logs(spark, data_dir))
 
 
 def lookalike_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines equal in all but line number, with the size of their shared set."""
     return profile.lookalike_lines(read_table(spark, data_dir, "line_log"))
 
 
 def heavy_churn_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten order keys with the most distinct line events."""
     return profile.heavy_churn_keys(read_table(spark, data_dir, "line_log"), 10)
 
 
 def approx_heavy_churn_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order keys holding at least 1% of line events, found with mergeable summaries (error 0.1%)."""
     return profile.approx_heavy_churn_keys(read_table(spark, data_dir, "line_log"), 0.01, 0.001)
 
 
@@ -284,14 +318,17 @@ def approx_heavy_churn_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_customer_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed customer feed lines as typed change events."""
     return text_feeds.scan_feed(read_table(spark, data_dir, "cust_text"), "customer")
 
 
 def scan_orders_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed orders feed lines as typed change events."""
     return text_feeds.scan_feed(read_table(spark, data_dir, "order_text"), "orders")
 
 
 def scan_lineitem_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed lineitem feed lines as typed change events with exact decimals."""
     return text_feeds.scan_feed(read_table(spark, data_dir, "line_text"), "lineitem")
 
 
@@ -303,14 +340,17 @@ def text_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival position of each decoded feed line within its feed."""
     return text_job.event_order(_texts(spark, data_dir))
 
 
 def ingest_text_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed change tables and a quarantine table from the feeds; per-feed line counts."""
     return text_job.ingest_feeds(spark, _texts(spark, data_dir), work_dir(spark, "ingest"))
 
 
 def q3_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole text job: decode, quarantine, fold in arrival order, view table and result text."""
     return text_job.run_text_job(spark, _texts(spark, data_dir), work_dir(spark, "text-job"), DEFAULT)
 
 
@@ -332,6 +372,7 @@ def export_tbl_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_view(spark: SparkSession, data_dir: str) -> stream.StreamLayout:
+    """Run the streaming view over the logs in ``data_dir`` with settings sized from them."""
     return stream.run_view_from_streams(
         spark, stream.log_streams(spark, data_dir), work_dir(spark, "q3-stream"), DEFAULT,
         settings=stream.log_settings(spark, data_dir),
@@ -339,37 +380,44 @@ def _stream_view(spark: SparkSession, data_dir: str) -> stream.StreamLayout:
 
 
 def q3_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view kept current by streaming queries over the logs; the final live state of the sink."""
     layout = _stream_view(spark, data_dir)
     return stream.live_view(spark, layout)
 
 
 def stream_line_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append-only table of signed joined-line rows written by the streaming view."""
     layout = _stream_view(spark, data_dir)
     return stream.read_line_deltas(spark, layout)
 
 
 def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming update sink: every group ever held with revenue, lines and validity."""
     layout = _stream_view(spark, data_dir)
     return stream.sink_state(spark, layout)
 
 
 def stream_normalize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that change the current rows, passed on by streaming queries over the logs."""
     return stream_jobs.normalize_streams(spark, {n: stream.stream_table(spark, data_dir, n) for n in LOG_NAMES},
                                          work_dir(spark, "stream-normalize"), stream.log_buckets(spark, data_dir))
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs streamed into three bucketed snapshot tables; one summary row each."""
     buckets = snapshots.buckets_for(read_table(spark, data_dir, "line_log").count())
     return stream_jobs.snapshot_upserts(spark, {n: stream.stream_table(spark, data_dir, n) for n in LOG_NAMES},
                                         work_dir(spark, "stream-snapshots"), buckets)
 
 
 def stream_duplicate_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for orders inserted while their key is current, raised as the order log streams in."""
     order_log = read_table(spark, data_dir, "order_log")
     return stream_jobs.duplicate_key_alerts(spark, stream.stream_table(spark, data_dir, "order_log"),
                                             work_dir(spark, "stream-alerts"), stream.state_buckets_for(order_log.count()))
 
 
 def stream_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result text line per joined-line change, numbered in update order and written to a folder."""
     return stream_jobs.result_text(spark, _logs(spark, data_dir), work_dir(spark, "stream-result-text"), DEFAULT)
 
