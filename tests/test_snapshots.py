@@ -37,3 +37,20 @@ def test_incremental_refresh_is_repeatable(spark, sf001):
     snapshots.store_view(shipping_priority_as_of(logs, as_of=mid), path, mid)
     again = rows(snapshots.incremental_refresh(spark, logs, path, mid, hi))
     assert again == refreshed
+
+
+def test_refresh_drops_a_bucket_whose_groups_all_vanish(spark):
+    """The only group of its bucket disappears between the two commits."""
+    from helpers import D, build_logs, day
+
+    events = [
+        (1, "INSERT", "c", (1, "BUILDING")),
+        (2, "INSERT", "o", (10, 1, day("1995-03-01"), 0)),
+        (3, "INSERT", "l", (10, 1, D("100.00"), D("0.10"), day("1995-03-20"))),
+        (4, "DELETE", "o", (10, 1, day("1995-03-01"), 0)),
+    ]
+    logs = build_logs(spark, events)
+    path = work_dir(spark, "refresh-empty")
+    snapshots.store_view(shipping_priority_as_of(logs, as_of=3), path, 3)
+    assert snapshots.read_view(spark, path).count() == 1
+    assert snapshots.incremental_refresh(spark, logs, path, 3, 4).count() == 0

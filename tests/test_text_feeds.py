@@ -84,3 +84,16 @@ def test_export_round_trip(spark, sf0001):
     odecoded = text_feeds.scan_feed(otext, "orders").drop("file_name", "line_no", "op")
     assert odecoded.exceptAll(orders_from_table(orders)).count() == 0
     assert odecoded.count() == orders.count()
+
+
+def test_customer_export_round_trip(spark, sf0001):
+    from ledgerview.sources.tables import customers_from_table, read_table
+
+    customer = read_table(spark, sf0001, "customer")
+    text = text_feeds.export_customer(customer).selectExpr(
+        "'customer/x' AS file_name", "CAST(0 AS BIGINT) AS line_no", "line"
+    )
+    decoded = text_feeds.scan_feed(text, "customer")
+    assert decoded.where("op <> 'INSERT'").count() == 0
+    assert decoded.select("c_custkey", "c_mktsegment").exceptAll(customers_from_table(customer)).count() == 0
+    assert decoded.count() == customer.count()
