@@ -2,9 +2,8 @@
 
 Each rule looks at one trait of a document and votes that the text is good (1), bad
 (-1), or abstains (0). How far a rule can be trusted is not set by hand: expectation
-maximisation over the votes of the whole corpus estimates how often each rule votes
-which way on good and on bad documents, and every document gets the posterior
-probability that it is good.
+maximisation over the votes of the whole corpus estimates how often each rule is right,
+and every document gets the posterior probability that it is good.
 
 Votes are counted per combination of votes (at most ``3 ** len(RULES)`` rows, whatever
 the corpus), so the estimation itself works on a small table.
@@ -87,62 +86,56 @@ def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
     return rows.mapInArrow(measure, f"doc {kind}, " + ", ".join(f"{t} bigint" for t in TRAITS))
 
 
-#: A rule: what it measures, the value up to which it votes good, and the value from which it votes bad.
-RULES: dict[str, tuple[str, float, float]] = {
-    "symbols_per_word": ("n_symbols / n_words", 0.02, 0.1),
-    "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.05, 0.3),
-    "capitals": ("n_upper / greatest(n_letters, 1)", 0.12, 0.3),
-    "marks_per_word": ("n_marks / n_words", 0.02, 0.1),
-    "word_length_off": ("abs(word_chars / n_words - 6)", 2.5, 5.0),
-    "open_lines": ("1 - n_closed_lines / n_lines", 0.34, 0.67),
+#: When a rule votes good and when it votes bad; else it abstains. Finding no fault is no vote.
+RULES: dict[str, tuple[str, str]] = {
+    "sentences": ("n_closed_lines >= 0.9 * n_lines and n_symbols <= 0.02 * n_words and n_marks <= 0.1 * n_words", "n_closed_lines < 0.2 * n_lines"),
+    "symbols": ("false", "n_symbols > 0.1 * n_words"),
+    "repeated_words": ("false", "n_repeat_words > 0.3 * n_words"),
+    "repeated_lines": ("n_lines >= 5 and n_dup_lines = 0 and n_symbols <= 0.02 * n_words", "n_dup_lines > 0.3 * n_lines"),
+    "capitals": ("false", "n_upper > 0.3 * n_letters"),
+    "marks": ("false", "n_marks > 0.2 * n_words"),
+    "word_length": ("false", "word_chars < 2 * n_words or word_chars > 40 * n_words"),
 }
 
 
 def vote(name: str) -> Column:
     """The vote of a rule on a document with traits; texts without words get none."""
-    value, good, bad = RULES[name]
-    return F.when(F.col("n_words") == 0, 0).when(F.expr(value) <= good, 1).when(F.expr(value) >= bad, -1).otherwise(0)
+    good, bad = map(F.expr, RULES[name])
+    return F.when(F.col("n_words") == 0, 0).when(good, 1).when(bad, -1).otherwise(0)
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Log-probability ratios of good to bad: of the whole corpus, and per rule for the votes -1, 0 and 1."""
+    """How much a vote of each rule moves the log-odds of a document being good, which are even without votes."""
 
-    prior: float
-    ratios: dict[str, tuple[float, float, float]]
+    weights: dict[str, float]
 
     def probability(self) -> Column:
         """The posterior probability that a document with traits is good."""
-        total = F.lit(self.prior)
-        for name, by_vote in self.ratios.items():
-            total = total + F.element_at(F.array(*map(F.lit, by_vote)), vote(name) + 2)
+        total = F.lit(0.0)
+        for name, weight in self.weights.items():
+            total = total + weight * vote(name)
         return 1 / (1 + F.exp(-total))
 
 
+#: A rule starts with this accuracy, as if it had been right so often in so many votes.
+_START, _START_VOTES = 0.8, 10
+
+
 def fit_votes(traits: DataFrame, rounds: int = 200) -> VoteModel:
-    """Estimate, without labels, how the rules vote on good and on bad documents."""
+    """Estimate, without labels, how often each rule's votes are right."""
     names = list(RULES)
     counted = traits.groupBy(*[vote(n).alias(f"vote_{i}") for i, n in enumerate(names)]).count().collect()
-    votes = np.array([r[:-1] for r in counted], int).reshape(-1, len(names)) + 1
+    votes = np.array([r[:-1] for r in counted], float).reshape(-1, len(names))
     weight = np.array([r[-1] for r in counted], float)
-    onehot = np.eye(3)[votes]  # combination, rule, vote
-    # At first a document is as good as the mean vote of its rules says.
-    good = np.clip(votes.mean(axis=1) / 2, 0.02, 0.98) if len(votes) else np.zeros(0)
-    by_class = np.zeros((2, len(names), 3))
-    prior = 0.0
+    odds = lambda p: np.log(p / (1 - p))
+    weights = np.full(len(names), odds(_START))
     for _ in range(rounds):
-        for k, share in enumerate((good, 1 - good)):
-            # One imagined vote of each kind keeps rare votes from deciding alone; good votes lean to good.
-            lean = np.array([1.0, 1.0, 3.0]) if k == 0 else np.array([2.0, 1.0, 1.0])
-            sums = np.einsum("c,crv->rv", weight * share, onehot) + lean
-            by_class[k] = np.log(sums / sums.sum(axis=1, keepdims=True))
-        share = ((weight * good).sum() + 1) / (weight.sum() + 2)
-        prior = float(np.log(share / (1 - share)))
-        logit = prior + np.einsum("crv,rv->c", onehot, by_class[0] - by_class[1])
-        good = 1 / (1 + np.exp(-np.clip(logit, -60, 60)))
-    ratios = by_class[0] - by_class[1]
-    return VoteModel(prior, {n: tuple(map(float, ratios[i])) for i, n in enumerate(names)})
+        good = 1 / (1 + np.exp(-(votes @ weights)))
+        right = np.where(votes > 0, good[:, None], np.where(votes < 0, 1 - good[:, None], 0))
+        accuracy = (weight @ right + _START * _START_VOTES) / (weight @ np.abs(votes) + _START_VOTES)
+        weights = odds(np.clip(accuracy, 0.5, 0.99))
+    return VoteModel(dict(zip(names, map(float, weights))))
 
 
 def base_failed() -> Column:
