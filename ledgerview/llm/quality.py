@@ -88,10 +88,10 @@ def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
 
 #: When a rule votes good and when it votes bad; else it abstains. Finding no fault is no vote.
 RULES: dict[str, tuple[str, str]] = {
-    "sentences": ("n_closed_lines >= 0.9 * n_lines and n_symbols <= 0.02 * n_words and n_marks <= 0.1 * n_words", "n_closed_lines < 0.2 * n_lines"),
+    "sentences": ("n_closed_lines >= 0.9 * n_lines and n_symbols <= 0.02 * n_words and n_marks <= 0.1 * n_words", "n_lines >= 3 and n_closed_lines < 0.2 * n_lines"),
     "symbols": ("false", "n_symbols > 0.1 * n_words"),
     "repeated_words": ("false", "n_repeat_words > 0.3 * n_words"),
-    "repeated_lines": ("n_lines >= 5 and n_dup_lines = 0 and n_symbols <= 0.02 * n_words", "n_dup_lines > 0.3 * n_lines"),
+    "repeated_lines": ("n_lines >= 5 and n_dup_lines = 0 and n_symbols <= 0.02 * n_words", "n_dup_lines >= 3 and n_dup_lines > 0.3 * n_lines"),
     "capitals": ("false", "n_upper > 0.3 * n_letters"),
     "marks": ("false", "n_marks > 0.2 * n_words"),
     "word_length": ("false", "word_chars < 2 * n_words or word_chars > 40 * n_words"),
