@@ -270,7 +270,8 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     _, mid, _ = commit_bounds(logs)
     compacted = history.compact_log(logs, "line_log", mid)
     out = work_dir(spark, "compacted-line-log")
-    compacted.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(out)
+    # All snapshot rows carry the same commit, so the line's identity deals them out further.
+    compacted.repartitionByRange("seq", "l_orderkey", "l_linenumber").sortWithinPartitions("seq").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

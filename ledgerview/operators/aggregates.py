@@ -92,20 +92,15 @@ def summary_per_seq(deltas: DataFrame, seqs: DataFrame) -> DataFrame:
     +1 when it fills and -1 when it empties); a global running total over commits
     then gives the figures, block-wise so no single task holds all commits.
     """
-    states = group_states_per_seq(deltas)
-    group_changes = states.select(
-        "seq",
-        (F.when((F.col("lines_before") == 0) & (F.col("lines") > 0), 1)
-         .when((F.col("lines_before") > 0) & (F.col("lines") == 0), -1)
-         .otherwise(0)).alias("d_groups"),
-    ).groupBy("seq").agg(F.sum("d_groups").alias("d_groups"))
-    line_changes = deltas.groupBy("seq").agg(
-        F.sum("w").cast("bigint").alias("d_lines"), F.sum(signed_revenue()).alias("d_revenue")
+    filled = (F.col("lines") > 0).cast("int") - (F.col("lines_before") > 0).cast("int")
+    changes = group_states_per_seq(deltas).groupBy("seq").agg(
+        F.sum(F.col("lines") - F.col("lines_before")).alias("d_lines"),
+        F.sum(F.col("revenue") - F.col("revenue_before")).alias("d_revenue"),
+        F.sum(filled).alias("d_groups"),
     )
     all_seqs = seqs.select("seq").distinct()
     per_seq = (
-        all_seqs.join(line_changes, "seq", "left")
-        .join(group_changes, "seq", "left")
+        all_seqs.join(changes, "seq", "left")
         .select(
             "seq",
             F.coalesce("d_lines", F.lit(0)).alias("d_lines"),

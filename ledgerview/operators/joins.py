@@ -75,6 +75,16 @@ def joined_lines(lines: DataFrame, live: DataFrame, params: ViewParams) -> DataF
     return pairs.select(*PAIR_COLUMNS, line_revenue().alias("revenue"))
 
 
+def order_revenues(lines: DataFrame, live: DataFrame, params: ViewParams) -> DataFrame:
+    """Revenue of each live order's lines, summed per order key before the join.
+
+    The sums are combined before they are shuffled, so an order with very many
+    lines reaches the join as one row.
+    """
+    sums = lines.where(params.line_filter()).groupBy("l_orderkey").agg(F.sum(line_revenue()).alias("revenue"))
+    return sums.join(live.select(*ORDER_IDENTITY), sums["l_orderkey"] == live["o_orderkey"], "inner")
+
+
 def current_inputs(logs: ChangeLogs, params: ViewParams, as_of: int | None = None):
     """Current customers in the segment, orders before and lines after the cutoff.
 
@@ -87,6 +97,16 @@ def current_inputs(logs: ChangeLogs, params: ViewParams, as_of: int | None = Non
     return customers, orders, lines
 
 
+def current_order_revenues(logs: ChangeLogs, params: ViewParams, as_of: int | None = None) -> DataFrame:
+    """``order_revenues`` of the current rows; only lines of live orders are folded."""
+    customers = current_rows(logs.customers, CUSTOMER_IDENTITY, where=params.customer_filter(), as_of=as_of)
+    orders = current_rows(logs.orders, ORDER_IDENTITY, where=params.order_filter(), as_of=as_of)
+    live = live_orders(customers, orders, params)
+    events = logs.lines.join(live.select(F.col("o_orderkey").alias("l_orderkey")), "l_orderkey", "left_semi")
+    lines = current_rows(events, LINE_IDENTITY, where=params.line_filter(), as_of=as_of)
+    return order_revenues(lines, live, params)
+
+
 def current_joined_lines(logs: ChangeLogs, params: ViewParams, as_of: int | None = None) -> DataFrame:
     customers, orders, lines = current_inputs(logs, params, as_of)
     return joined_lines(lines, live_orders(customers, orders, params), params)

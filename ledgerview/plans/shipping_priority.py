@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ledgerview.functions.money import TOTAL_REVENUE_TYPE, line_revenue, total
 from ledgerview.operators.changelog import current_rows
 from ledgerview.operators.joins import (
-    ViewParams,
-    current_joined_lines,
-    joined_lines,
+    current_order_revenues,
     live_orders,
+    order_revenues,
+    ViewParams,
 )
 from ledgerview.sources.tables import (
     CUSTOMER_IDENTITY,
@@ -35,7 +35,7 @@ from ledgerview.sources.tables import (
 
 
 def aggregate_view(pairs: DataFrame) -> DataFrame:
-    """Sum the joined pairs' revenue per group."""
+    """Sum revenue per group, from joined pairs or from sums per order."""
     return pairs.groupBy(*GROUP_KEY).agg(total(F.sum("revenue")).alias("revenue"))
 
 
@@ -47,12 +47,12 @@ def shipping_priority_snapshot(
     Repeated order or line rows count every time; a customer key counts once.
     """
     live = live_orders(customers_from_table(customer), orders_from_table(orders), params)
-    return aggregate_view(joined_lines(lines_from_table(lineitem), live, params))
+    return aggregate_view(order_revenues(lines_from_table(lineitem), live, params))
 
 
 def shipping_priority_as_of(logs: ChangeLogs, params: ViewParams = ViewParams(), as_of: int | None = None) -> DataFrame:
     """The view after applying every change with ``seq <= as_of`` (all changes if ``as_of`` is None)."""
-    return aggregate_view(current_joined_lines(logs, params, as_of))
+    return aggregate_view(current_order_revenues(logs, params, as_of))
 
 
 def shipping_priority_all_segments(logs: ChangeLogs, params: ViewParams = ViewParams()) -> DataFrame:

@@ -37,9 +37,26 @@ DEFAULT_BUCKETS = 16
 ROWS_PER_BUCKET = 1_000_000
 
 
+MAX_BUCKETS = 4096
+
+
 def buckets_for(rows: int) -> int:
-    """A bucket count keeping about a million rows per bucket (at least 16)."""
-    return max(DEFAULT_BUCKETS, rows // ROWS_PER_BUCKET)
+    """A bucket count keeping about a million rows per bucket, between 16 and 4096."""
+    return min(MAX_BUCKETS, max(DEFAULT_BUCKETS, rows // ROWS_PER_BUCKET))
+
+
+def stored_buckets(spark: SparkSession, path: str, proposed: int) -> int:
+    """The bucket count a table or stream was begun with, or ``proposed``, which is then stored.
+
+    Rows find their earlier versions by bucket, so the count must stay the same
+    however much the data grows.
+    """
+    layout = f"{path.rstrip('/')}/_buckets"
+    stored = read_if_exists(spark, layout)
+    if stored is not None:
+        return stored.first().buckets
+    spark.createDataFrame([(proposed,)], "buckets int").coalesce(1).write.parquet(layout)
+    return proposed
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -61,7 +78,11 @@ def merge_events(
     attributes: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge change events into the snapshot table at ``path`` on row identity."""
+    """Merge change events into the snapshot table at ``path`` on row identity.
+
+    ``buckets`` counts for a new table; an existing one keeps its own number.
+    """
+    buckets = stored_buckets(spark, path, buckets)
     incoming = events.select(
         *identity, *attributes, "seq", "event_id", is_insert().alias("present"),
         _bucket(identity, buckets).alias("bucket"),
@@ -77,10 +98,13 @@ def merge_events(
     last = F.max_by(
         F.struct(*attributes, "seq", "event_id", "present"), F.struct("seq", "event_id")
     ).alias("last")
-    merged = rows.groupBy(*identity, "bucket").agg(last).select(*identity, "last.*", "bucket")
+    # Dealt by bucket, a bucket is written by one task, and the sums need no other exchange.
+    merged = rows.repartition("bucket").groupBy(*identity, "bucket").agg(last).select(*identity, "last.*", "bucket")
     # Materialize before writing: the same table is being read.
     merged = reliable_checkpoint(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    merged.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_BUCKET).partitionBy(
+        "bucket"
+    ).parquet(path)
 
 
 def snapshot_rows(spark: SparkSession, path: str, identity: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -141,9 +165,9 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def store_view(view: DataFrame, path: str, commit: int, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a view table partitioned by order-key bucket, recording its commit."""
-    view.select("*", _bucket(["l_orderkey"], buckets).alias("bucket")).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(f"{path}/rows")
+    view.select("*", _bucket(["l_orderkey"], buckets).alias("bucket")).repartition("bucket").write.mode(
+        "overwrite"
+    ).partitionBy("bucket").parquet(f"{path}/rows")
     view.sparkSession.createDataFrame([(commit,)], "commit bigint").write.mode("overwrite").parquet(f"{path}/_commit")
 
 
@@ -191,7 +215,7 @@ def incremental_refresh(
         *[F.lit(None).cast(t).alias(c) for c, t in stored.drop("bucket").dtypes], "bucket"
     )
     merged = kept.unionByName(fresh.select("*", _bucket(["l_orderkey"], buckets).alias("bucket")))
-    merged = reliable_checkpoint(merged.unionByName(placeholders))
+    merged = reliable_checkpoint(merged.unionByName(placeholders).repartition("bucket"))
     if touched:
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             f"{path}/rows"

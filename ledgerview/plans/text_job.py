@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerview.functions.render import result_line
 from ledgerview.operators.changelog import current_rows
-from ledgerview.operators.joins import ViewParams, joined_lines, live_orders
+from ledgerview.operators.joins import ViewParams, live_orders, order_revenues
 from ledgerview.plans.shipping_priority import aggregate_view
 from ledgerview.sources.tables import CUSTOMER_IDENTITY, LINE_IDENTITY, ORDER_IDENTITY
 from ledgerview.sources.text_feeds import DECODERS, FEEDS, quarantine_feed, scan_feed, with_arrival
@@ -48,7 +48,7 @@ def view_from_feeds(decoded: dict[str, DataFrame], params: ViewParams = ViewPara
     customers = current_rows(decoded["customer"], CUSTOMER_IDENTITY, where=params.customer_filter(), order=feed_order)
     orders = current_rows(decoded["orders"], ORDER_IDENTITY, where=params.order_filter(), order=feed_order)
     lines = current_rows(decoded["lineitem"], LINE_IDENTITY, where=params.line_filter(), order=feed_order)
-    return aggregate_view(joined_lines(lines, live_orders(customers, orders, params), params))
+    return aggregate_view(order_revenues(lines, live_orders(customers, orders, params), params))
 
 
 def run_text_job(spark, texts: dict[str, DataFrame], out_dir: str, params: ViewParams = ViewParams()) -> DataFrame:

@@ -34,9 +34,9 @@ from ledgerview.operators.running import running_totals
 FEEDS = ("customer", "orders", "lineitem")
 FEED_TABLES = {"customer": "cust_text", "orders": "order_text", "lineitem": "line_text"}
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{0,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{0,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 CUSTOMER_COLUMNS = ("c_custkey", "c_mktsegment")
 ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderdate", "o_shippriority")
@@ -46,7 +46,7 @@ COLUMNS_OF_FEED = {"customer": CUSTOMER_COLUMNS, "orders": ORDER_COLUMNS, "linei
 
 def _fields(line: Column) -> Column:
     """Split on ``|`` after dropping empty fields at the end of the line."""
-    trimmed = F.regexp_replace(line, r"\|+$", "")
+    trimmed = F.regexp_replace(line, r"\|+\z", "")
     return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|", -1))
 
 
@@ -69,8 +69,11 @@ def _last_is_delete(fields: Column) -> Column:
 
 
 def _split(text: DataFrame) -> DataFrame:
-    """Add the field array once, as its own column, so every field reads the same split."""
-    return text.select("*", _fields(F.col("line")).alias("_f"))
+    """Add the field array as a column of its own.
+
+    The column is generated, not projected, so that no later filter is rewritten to split the line again.
+    """
+    return text.select("*", F.explode(F.array(_fields(F.col("line")))).alias("_f"))
 
 
 def decode_customer(text: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerview.operators import aggregates, joins
 from ledgerview.operators.history import order_report_json
 from ledgerview.operators.joins import ViewParams
 from ledgerview.operators.running import running_totals
-from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary
+from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, read_if_exists, snapshot_summary, stored_buckets
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
 from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, run_to_end, latest_per_key, stateful_by_identity
@@ -42,6 +42,7 @@ def normalize_streams(
     with a higher version. The passed-on set is the latest verdict per event.
     """
     root = root.rstrip("/")
+    buckets = stored_buckets(spark, root, buckets)
     for name in LOG_NAMES:
         identity = IDENTITY_OF_LOG[name]
         verdicts = stateful_by_identity(
@@ -94,6 +95,7 @@ def duplicate_key_alerts(
     verdict per event, with the inserted order's JSON report.
     """
     root = root.rstrip("/")
+    buckets = stored_buckets(spark, root, buckets)
     verdicts = stateful_by_identity(
         order_log, ("o_orderkey",), st.duplicate_key_step, ALERT_SCHEMA, ALERT_COLUMNS, buckets,
         ident=order_report_json(),
@@ -103,22 +105,33 @@ def duplicate_key_alerts(
     return latest.where("alert").select("event_id", "seq", "o_orderkey", "report")
 
 
-def result_text(spark: SparkSession, logs: ChangeLogs, root: str, params: ViewParams = ViewParams()) -> DataFrame:
-    """The per-event result sink: one text line per joined-line change, in update order.
+RESULT_SCHEMA = "ordinal bigint, seq bigint, line string, upto bigint"
+
 
-    Lines are numbered over the whole update history (a block-wise running count,
-    so no single task numbers them all) and written range-partitioned by that
-    number. The output folder is replaced as a whole, so writing again never
-    duplicates a line.
+def result_text(spark: SparkSession, logs: ChangeLogs, root: str, params: ViewParams = ViewParams()) -> DataFrame:
+    """Append one text line per joined-line change since the last call, in update order.
+
+    Each call writes the lines of the commits that came since the one before into a
+    folder of their own, named by its last commit (``lines/upto=N`` with ordinals,
+    ``text/upto=N`` as text), and leaves earlier folders alone. A call that stopped half
+    way is repeated into the same folder. Commits are applied in ``seq`` order, so a
+    line's ordinal never changes once its commit is written. Ordinals come from a
+    block-wise running count, so no single task numbers all lines.
     """
-    updates = aggregates.running_updates(joins.revenue_deltas(logs, params))
-    order = ["seq", *aggregates.DELTA_ORDER[1:], *GROUP_KEY]
-    numbered = running_totals(updates, [], order, {"ordinal": F.lit(1).cast("bigint")})
-    rendered = numbered.select(F.col("ordinal").cast("bigint").alias("ordinal"), "seq", result_line().alias("line"))
     root = root.rstrip("/")
-    rendered.write.mode("overwrite").parquet(f"{root}/lines")
-    stored = spark.read.parquet(f"{root}/lines")
-    stored.repartitionByRange("ordinal").sortWithinPartitions("ordinal").select("line").write.mode("overwrite").text(
-        f"{root}/text"
-    )
-    return stored
+    progress = read_if_exists(spark, f"{root}/_progress")
+    done = -1 if progress is None else progress.agg(F.max("upto")).first()[0]
+    last = max((logs.by_name(n).agg(F.max("seq")).first()[0] or 0) for n in LOG_NAMES)
+    if last > done:
+        updates = aggregates.running_updates(joins.revenue_deltas(logs, params))
+        order = ["seq", *aggregates.DELTA_ORDER[1:], *GROUP_KEY]
+        numbered = running_totals(updates, [], order, {"ordinal": F.lit(1).cast("bigint")})
+        fresh = numbered.where((F.col("seq") > done) & (F.col("seq") <= last))
+        rendered = fresh.select(F.col("ordinal").cast("bigint").alias("ordinal"), "seq", result_line().alias("line"))
+        lines, text = (f"{root}/{kind}/upto={last}" for kind in ("lines", "text"))
+        rendered.write.mode("overwrite").parquet(lines)
+        spark.read.parquet(lines).repartitionByRange("ordinal").sortWithinPartitions("ordinal").select("line").write.mode(
+            "overwrite"
+        ).text(text)
+        spark.createDataFrame([(last,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{root}/_progress")
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{root}/lines").drop("upto")

@@ -6,7 +6,7 @@ defaults apply to partitions of hundreds of megabytes.
 
 from __future__ import annotations
 
-from ledgerview.operators import joins
+from ledgerview.operators import aggregates, joins
 from ledgerview.sources.tables import read_change_logs
 
 from helpers import rows
@@ -21,6 +21,35 @@ SKEW_CONF = {
 }
 
 
+def _with_skew_conf(spark, build) -> tuple[list, str]:
+    """Rows and final plan of a job run with the lowered thresholds."""
+    previous = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        frame = build()
+        return rows(frame), frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_order_is_split_where_a_sum_follows(spark, sf001):
+    build = lambda: aggregates.retractable_sum(joins.revenue_deltas(read_change_logs(spark, sf001), joins.ViewParams()))
+    expected = rows(build())
+    got, plan = _with_skew_conf(spark, build)
+    assert got == expected
+    assert "skew=true" in plan or "isSkewJoin=true" in plan
+
+
+def test_hot_order_reaches_the_current_view_as_one_row(spark, sf001):
+    """Lines are summed per order before they meet the orders."""
+    logs = read_change_logs(spark, sf001)
+    revenues = joins.current_order_revenues(logs, joins.ViewParams())
+    per_order = revenues.groupBy("l_orderkey", "o_orderdate", "o_custkey", "o_shippriority").count()
+    assert per_order.agg({"count": "max"}).first()[0] == 1
+
+
 def test_hot_order_join_is_split_and_exact(spark, sf001):
     previous = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     logs = read_change_logs(spark, sf001)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerview import jobs
 from ledgerview.operators.changelog import current_rows
 from ledgerview.plans import snapshots
 from ledgerview.plans.shipping_priority import shipping_priority_as_of
 from ledgerview.session import work_dir
 from ledgerview.sources.tables import (
-    ATTRIBUTES_OF_LOG, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, read_change_logs,
+    ATTRIBUTES_OF_LOG, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs, read_change_logs,
 )
+from ledgerview.streaming.jobs import result_text
 
 from helpers import rows
 
@@ -54,3 +57,43 @@ def test_refresh_drops_a_bucket_whose_groups_all_vanish(spark):
     snapshots.store_view(shipping_priority_as_of(logs, as_of=3), path, 3)
     assert snapshots.read_view(spark, path).count() == 1
     assert snapshots.incremental_refresh(spark, logs, path, 3, 4).count() == 0
+
+
+def test_snapshots_resumed_after_growth_keep_their_buckets(spark, sf001):
+    """The log grows between two calls, and with it the bucket count that would be chosen."""
+    logs = read_change_logs(spark, sf001)
+    _, mid, _ = jobs.commit_bounds(logs)
+    early = ChangeLogs(*(logs.by_name(n).where(F.col("seq") <= mid) for n in LOG_NAMES))
+    root = work_dir(spark, "snapshots-growth")
+    snapshots.merge_changes_into_snapshots(spark, early, root, merges=1, buckets=16)
+    snapshots.merge_changes_into_snapshots(spark, logs, root, merges=1, buckets=17)
+    for name in LOG_NAMES:
+        identity, attributes = IDENTITY_OF_LOG[name], ATTRIBUTES_OF_LOG[name]
+        path = f"{root}/{SNAPSHOT_OF_LOG[name]}"
+        assert rows(snapshots.snapshot_rows(spark, path, identity, attributes)) == rows(
+            current_rows(logs.by_name(name), identity, attributes)
+        )
+        files = spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().count()
+        assert files <= 16
+
+
+def test_compacted_log_is_spread_over_tasks(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test table is small
+    try:
+        compacted = jobs.compact_changelog(spark, sf001)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = [r["count"] for r in compacted.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_file) < 0.6 * sum(per_file)
+
+
+def test_result_text_appends(spark, sf001):
+    logs = read_change_logs(spark, sf001)
+    _, mid, _ = jobs.commit_bounds(logs)
+    early = ChangeLogs(*(logs.by_name(n).where(F.col("seq") <= mid) for n in LOG_NAMES))
+    root = work_dir(spark, "result-lines")
+    first = rows(result_text(spark, early, root))
+    both = rows(result_text(spark, logs, root))
+    assert set(first) < set(both)
+    assert rows(result_text(spark, logs, root)) == both
+    assert both == rows(result_text(spark, logs, work_dir(spark, "result-lines-at-once")))

@@ -97,3 +97,17 @@ def test_customer_export_round_trip(spark, sf0001):
     assert decoded.where("op <> 'INSERT'").count() == 0
     assert decoded.select("c_custkey", "c_mktsegment").exceptAll(customers_from_table(customer)).count() == 0
     assert decoded.count() == customer.count()
+
+
+def test_carriage_returns_are_not_digits_or_separators(spark):
+    """Made-up lines with a carriage return in a key and after the last separator."""
+    lines = ["5\r|n|a|1|p|1.00|BUILDING|c", "6|n|a|1|p|1.00|BUILDING|c|\r", "7|n|a|1|p|1.00|BUILDING|c|"]
+    text = spark.createDataFrame([("customer/1", n, line) for n, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    assert [r.c_custkey for r in text_feeds.scan_feed(text, "customer").collect()] == [7]
+    assert {r.line_no for r in text_feeds.quarantine_feed(text, "customer").collect()} == {0, 1}
+
+
+def test_a_line_is_split_once(spark, sf001):
+    for feed, table in text_feeds.FEED_TABLES.items():
+        plan = text_feeds.scan_feed(spark.read.parquet(f"{sf001}/{table}.parquet"), feed)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
