@@ -75,11 +75,13 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
 
 def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
     """``doc`` (the named columns of the document as one struct; all, if none is named) and the columns of ``TRAITS``."""
-    rows = documents.select(F.struct(*columns or ["*"]).alias("doc"), "text")
+    doc = F.struct(*columns or ["*"]).alias("doc")
+    rows = documents.select(doc, "text") if columns else documents.select(doc)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            traits = np.array([text_traits(t) for t in utf8_values(batch)], np.int64).reshape(-1, len(TRAITS))
+            texts = utf8_values(batch if columns else pa.RecordBatch.from_struct_array(batch.column("doc")))
+            traits = np.array([text_traits(t) for t in texts], np.int64).reshape(-1, len(TRAITS))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, traits.T.copy())], ["doc", *TRAITS])
 
     kind = rows.schema["doc"].dataType.simpleString()
@@ -155,4 +157,5 @@ def judge_quality(traits: DataFrame, model: VoteModel | None = None) -> DataFram
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns unchanged."""
-    return judge_quality(with_traits(documents)).where("kept").select("doc.*")
+    model = fit_votes(with_traits(documents, "doc_id"))
+    return judge_quality(with_traits(documents), model).where("kept").select("doc.*")
