@@ -140,25 +140,10 @@ def _join_ids(documents: pa.Table, encoded: pa.Table) -> pa.Table:
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (with a column ``ids``) and ``decoded``: the bytes of the ids, put together."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    shared = encoded.sparkSession.sparkContext.broadcast([tokens.get(n) for n in range(max(tokens, default=-1) + 1)])
-    names = encoded.columns
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(shared.value, pa.large_binary())
-        for whole in batches:
-            for at in range(0, len(whole), 1024):
-                batch = whole.slice(at, 1024)
-                ids = batch.column(names.index("ids"))
-                found = pieces.take(ids.flatten())
-                ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1]
-                offsets = ends[np.asarray(ids.offsets) - ids.offsets[0].as_py()]
-                # The pieces already stand one after the other; only the cuts between documents are set.
-                decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets.tobytes()), found.buffers()[2]])
-                yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], [*names, "decoded"])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{kinds}, decoded binary")
+    names = {rank: token.decode("latin-1") for token, rank in ranks.items()}
+    tokens = F.from_json(F.lit(json.dumps([names.get(n) for n in range(max(names, default=-1) + 1)])), "array<string>")
+    joined = F.array_join(F.transform("ids", lambda n: F.get(tokens, n)), "")
+    return encoded.withColumn("decoded", F.encode(joined, "ISO-8859-1"))
 
 
 def digest_ids(encoded: DataFrame) -> DataFrame:
