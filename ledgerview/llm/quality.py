@@ -14,15 +14,13 @@ An empty corpus leaves the starting estimates in place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from ledgerview.llm.texts import utf8_values
+from pyspark.sql.types import LongType, StructField, StructType
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -73,19 +71,18 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return sum(inside)
 
 
-def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
-    """``doc`` (the named columns of the document as one struct; all, if none is named) and the columns of ``TRAITS``."""
-    doc = F.struct(*columns or ["*"]).alias("doc")
-    rows = documents.select(doc, "text") if columns else documents.select(doc)
+@F.arrow_udf(StructType([StructField(t, LongType()) for t in TRAITS]))
+def _measure(texts: pa.Array) -> pa.Array:
+    values = texts.cast(pa.large_binary())
+    traits = np.array([text_traits(t.as_py() or b"") for t in values], np.int64).reshape(-1, len(TRAITS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in traits.T.copy()], list(TRAITS))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = utf8_values(batch if columns else pa.RecordBatch.from_struct_array(batch.column("doc")))
-            traits = np.array([text_traits(t) for t in texts], np.int64).reshape(-1, len(TRAITS))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, traits.T.copy())], ["doc", *TRAITS])
 
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(measure, f"doc {kind}, " + ", ".join(f"{t} bigint" for t in TRAITS))
+def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
+    """``doc`` (the named columns of the document as one struct; all, if none is named) and the columns of ``TRAITS``."""
+    # Called nondeterministic so that a later filter on the traits doesn't measure each text again.
+    traits = _measure.asNondeterministic()(F.col("text")).alias("traits")
+    return documents.select(F.struct(*columns or ["*"]).alias("doc"), traits).select("doc", "traits.*")
 
 
 #: When a rule votes good and when it votes bad; else it abstains. Finding no fault is no vote.
