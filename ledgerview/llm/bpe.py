@@ -3,7 +3,8 @@
 A text is split by the tokenizer's pattern, and each piece is encoded by itself: the
 pair of neighbouring tokens whose union has the lowest rank is merged, again and again.
 The same pieces recur all over a corpus, so each distinct one is encoded once and its
-ids are brought back to the documents.
+ids are brought back to the documents. Meanwhile the documents travel as compressed
+piece numbers, which take about half the room of their text.
 
 Encoding a piece is one fold. All its byte runs that are tokens are looked up in the
 rank map, which the query holds as a literal, and sorted by rank. The fold keeps a
@@ -27,11 +28,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.llm.blocks import deal_documents
-
 #: How texts are split before merging, for the vocabularies in rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The rank map is cut into this many small maps, since Spark searches a map from end to end.
@@ -102,40 +103,138 @@ def _read(data: Column, marks: Column, ranks: RankMap) -> Column:
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id, ids`` for every row of ``documents``."""
-    pieces = F.regexp_extract_all("text", F.lit(f"(?U){pattern}"), F.lit(0))
-    dealt = deal_documents(documents).select("block", "doc_id", pieces.alias("pieces"))
-
-    def distinct(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = pa.array([], pa.string())
-        for batch in batches:
-            fresh = pc.unique(batch.column("pieces").flatten().cast(pa.string()))
-            seen = pc.unique(pa.concat_arrays([seen, fresh]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), key[0].as_py(), np.int32)), seen], ["block", "piece"])
-
-    blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_piece = dealt.groupBy("block").applyInArrow(distinct, "block int, piece string").repartition(blocks, "piece")
-    # A piece is listed once per block at most.
-    encoded = by_piece.groupBy("piece").agg(F.collect_list("block").alias("blocks")).select(
-        "piece", "blocks", encode_piece(F.col("piece"), RankMap(ranks)).alias("ids")
-    )
-    returned = encoded.select(F.explode("blocks").alias("block"), "piece", "ids")
+    """``doc_id, ids`` for every row of ``documents``.
+
+    The documents are read twice, once for their pieces and once to be put together, and
+    must come in the same partitions and order both times, as files do. If they don't,
+    the job fails rather than mix up ids.
+    """
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){pattern}"), F.lit(0))
+    split = documents.select("doc_id", pieces.alias("pieces"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(_join_ids, f"doc_id {kind}, ids array<int>")
-
-
-def _join_ids(documents: pa.Table, encoded: pa.Table) -> pa.Table:
-    """Put the ids of a block's pieces together by document."""
-    known, ids = encoded.column("piece").combine_chunks(), encoded.column("ids").combine_chunks()
-    parts = []
-    for batch in documents.select(["doc_id", "pieces"]).to_batches(max_chunksize=1024):
-        pieces = batch.column("pieces")
-        found = ids.take(pc.index_in(pieces.flatten().cast(known.type), value_set=known)) if len(known) else ids
-        first = np.asarray(pieces.offsets) - pieces.offsets[0].as_py()
-        offsets = np.asarray(found.offsets)[first] - found.offsets[0].as_py()
-        joined = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found.flatten().cast(pa.int32()))
-        parts.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), joined], ["doc_id", "ids"]))
-    return pa.Table.from_batches(parts, None if parts else pa.schema([documents.schema.field("doc_id"), ("ids", pa.list_(pa.int32()))]))
+
+    listed = split.mapInArrow(_list_pieces, "piece string, shelf int, chunk bigint, code int")
+    slot = F.pmod(F.xxhash64("piece"), F.lit(_SLOTS_PER_SHELF)).cast("int")
+    # A chunk lists a piece once, and a shelf is a limited number of chunks, so no list grows with the corpus.
+    uses = F.collect_list(F.struct("chunk", "code")).alias("uses")
+    distinct = listed.withColumn("slot", slot).repartition("shelf", "slot").groupBy("shelf", "slot", "piece").agg(uses)
+    encoded = distinct.select("uses", encode_piece(F.col("piece"), RankMap(ranks)).alias("ids"))
+    returned = encoded.select(F.explode("uses").alias("use"), "ids").select("use.chunk", "use.code", "ids")
+    returned = returned.mapInArrow(_pack_ids, "chunk bigint, codes binary, sizes binary, ids binary")
+
+    packed = split.mapInArrow(_pack_documents, f"chunk bigint, doc_ids array<{kind}>, lengths array<int>, codes binary")
+    return packed.groupBy("chunk").cogroup(returned.groupBy("chunk")).applyInArrow(_join_ids, f"doc_id {kind}, ids array<int>")
+
+
+#: Scan partitions whose pieces are encoded together.
+_SHELF_PARTITIONS = 256
+#: The parts that a shelf's pieces are dealt into.
+_SLOTS_PER_SHELF = 256
+#: Ids on their way back to the documents are packed in runs of so many pieces.
+_PACKED_ROWS = 1 << 20
+#: Pieces in a chunk, unless a single document has more.
+_CHUNK_PIECES = 1 << 23
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.DictionaryArray]]:
+    """Runs of documents with a key and their pieces, numbered by first appearance.
+
+    The key depends on the run's place, documents and pieces, so others never pass for these.
+    """
+    partition, place = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        ends, first = np.cumsum(pc.list_value_length(batch.column("pieces")).to_numpy()), 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + _CHUNK_PIECES, "right")))
+            run = batch.slice(first, last - first)
+            coded = run.column("pieces").flatten().cast(pa.string()).dictionary_encode()
+            digest = xxhash.xxh64(repr((partition, place, run.column("doc_id").to_pylist())))
+            digest.update(pa.RecordBatch.from_arrays([coded.dictionary], ["piece"]).serialize())
+            yield digest.intdigest() - (1 << 63), run, coded
+            first, place = last, place + 1
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress numbers below 2**32. Their high bytes are mostly zero: kept together, they take hardly any room."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every distinct piece of each chunk."""
+    shelf = TaskContext.get().partitionId() // _SHELF_PARTITIONS
+    for chunk, _, coded in _chunks(batches):
+        n = len(coded.dictionary)
+        columns = [coded.dictionary, np.full(n, shelf, np.int32), np.full(n, chunk), np.arange(n, dtype=np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["piece", "shelf", "chunk", "code"])
+
+
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's documents as one row, with compressed piece numbers in place of the text."""
+    for chunk, run, coded in _chunks(batches):
+        row = {
+            "chunk": pa.array([chunk], pa.int64()),
+            "doc_ids": pa.ListArray.from_arrays([0, len(run)], run.column("doc_id")),
+            "lengths": pa.array([pc.list_value_length(run.column("pieces"))], pa.list_(pa.int32())),
+            "codes": pa.array([_squeeze(np.asarray(coded.indices))], pa.binary()),
+        }
+        yield pa.RecordBatch.from_pydict(row)
+
+
+def _pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of many pieces of a chunk as one row: steps between piece numbers, how many ids each has, and the ids."""
+
+    def pack(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.sort_by([("chunk", "ascending"), ("code", "ascending")]).combine_chunks()
+        chunks, code, ids = rows.column("chunk").to_numpy(), rows.column("code").to_numpy(), rows.column("ids").combine_chunks()
+        starts = np.flatnonzero(np.diff(chunks, prepend=chunks[0] - 1))
+        packed = []
+        for first, end in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+            own = ids.slice(first, end - first)
+            numbers = (np.diff(code[first:end], prepend=0), pc.list_value_length(own).to_numpy(), own.flatten().to_numpy())
+            packed.append((int(chunks[first]), *map(_squeeze, numbers)))
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed), kinds)], ["chunk", "codes", "sizes", "ids"])
+
+    held, rows = [], 0
+    for batch in batches:
+        if len(batch):
+            held, rows = [*held, batch], rows + len(batch)
+        if rows >= _PACKED_ROWS:
+            yield pack(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if held:
+        yield pack(pa.Table.from_batches(held))
+
+
+def _join_ids(packed: pa.Table, encoded: pa.Table) -> pa.Table:
+    """Put the ids of a chunk's pieces together by document."""
+    if len(packed) != 1:
+        raise RuntimeError("the documents changed between two reads; write them to a table first")
+    row = packed.combine_chunks().to_batches()[0]
+    codes = _unsqueeze(row.column("codes")[0].as_py())
+    parts = {name: [_unsqueeze(data) for data in encoded.column(name).to_pylist()] for name in ("codes", "sizes", "ids")}
+    listed = np.concatenate([np.cumsum(steps) for steps in parts["codes"]] or [codes]).astype(np.int64)
+    if len(listed) != (codes.max() + 1 if len(codes) else 0):
+        raise RuntimeError("the documents changed between two reads; write them to a table first")
+    place = np.empty(len(listed), np.int64)
+    place[listed] = np.arange(len(listed))
+    sizes, flat = (np.concatenate(parts[name] or [codes]).astype(np.int32) for name in ("sizes", "ids"))
+    ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat)
+    doc_ids, ends = row.column("doc_ids").flatten(), np.cumsum(row.column("lengths").flatten().to_numpy())
+    joined = []
+    for first in range(0, len(doc_ids), 1024):
+        upto = np.concatenate([[ends[first - 1] if first else 0], ends[first : first + 1024]])
+        found = ids.take(pa.array(place[codes[upto[0] : upto[-1]]]))
+        offsets = np.asarray(found.offsets)[upto - upto[0]] - found.offsets[0].as_py()
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found.flatten())
+        joined.append(pa.RecordBatch.from_arrays([doc_ids.slice(first, 1024), lists], ["doc_id", "ids"]))
+    return pa.Table.from_batches(joined)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
