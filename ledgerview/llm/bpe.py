@@ -122,7 +122,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
     returned = encoded.select(F.explode("uses").alias("use"), "ids").select("use.chunk", "use.code", "ids")
     returned = returned.mapInArrow(_pack_ids, "chunk bigint, codes binary, sizes binary, ids binary")
 
-    packed = split.mapInArrow(_pack_documents, f"chunk bigint, doc_ids array<{kind}>, lengths array<int>, codes binary")
+    packed = split.mapInArrow(_pack_documents, f"chunk bigint, doc_ids array<{kind}>, lengths array<int>, n_distinct int, codes array<binary>")
     return packed.groupBy("chunk").cogroup(returned.groupBy("chunk")).applyInArrow(_join_ids, f"doc_id {kind}, ids array<int>")
 
 
@@ -130,6 +130,8 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
 _SHELF_PARTITIONS = 256
 #: The parts that a shelf's pieces are dealt into.
 _SLOTS_PER_SHELF = 256
+#: Documents whose piece numbers are compressed together.
+_PACKED_DOCUMENTS = 1024
 #: Ids on their way back to the documents are packed in runs of so many pieces.
 _PACKED_ROWS = 1 << 20
 #: Pieces in a chunk, unless a single document has more.
@@ -177,11 +179,15 @@ def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each chunk's documents as one row, with compressed piece numbers in place of the text."""
     for chunk, run, coded in _chunks(batches):
+        lengths = pc.list_value_length(run.column("pieces"))
+        ends = np.cumsum(lengths.to_numpy())[_PACKED_DOCUMENTS - 1 :: _PACKED_DOCUMENTS]
+        codes = [_squeeze(part) for part in np.split(np.asarray(coded.indices), ends)]
         row = {
             "chunk": pa.array([chunk], pa.int64()),
             "doc_ids": pa.ListArray.from_arrays([0, len(run)], run.column("doc_id")),
-            "lengths": pa.array([pc.list_value_length(run.column("pieces"))], pa.list_(pa.int32())),
-            "codes": pa.array([_squeeze(np.asarray(coded.indices))], pa.binary()),
+            "lengths": pa.array([lengths], pa.list_(pa.int32())),
+            "n_distinct": pa.array([len(coded.dictionary)], pa.int32()),
+            "codes": pa.array([codes], pa.list_(pa.binary())),
         }
         yield pa.RecordBatch.from_pydict(row)
 
@@ -217,23 +223,23 @@ def _join_ids(packed: pa.Table, encoded: pa.Table) -> pa.Table:
     if len(packed) != 1:
         raise RuntimeError("the documents changed between two reads; write them to a table first")
     row = packed.combine_chunks().to_batches()[0]
-    codes = _unsqueeze(row.column("codes")[0].as_py())
     parts = {name: [_unsqueeze(data) for data in encoded.column(name).to_pylist()] for name in ("codes", "sizes", "ids")}
-    listed = np.concatenate([np.cumsum(steps) for steps in parts["codes"]] or [codes]).astype(np.int64)
-    if len(listed) != (codes.max() + 1 if len(codes) else 0):
+    none = [np.empty(0, np.int64)]
+    listed = np.concatenate([np.cumsum(steps, dtype=np.int64) for steps in parts["codes"]] or none)
+    if len(listed) != row.column("n_distinct")[0].as_py():
         raise RuntimeError("the documents changed between two reads; write them to a table first")
     place = np.empty(len(listed), np.int64)
     place[listed] = np.arange(len(listed))
-    sizes, flat = (np.concatenate(parts[name] or [codes]).astype(np.int32) for name in ("sizes", "ids"))
+    sizes, flat = (np.concatenate(parts[name] or none).astype(np.int32) for name in ("sizes", "ids"))
     ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat)
-    doc_ids, ends = row.column("doc_ids").flatten(), np.cumsum(row.column("lengths").flatten().to_numpy())
+    doc_ids, lengths = row.column("doc_ids").flatten(), row.column("lengths").flatten().to_numpy()
     joined = []
-    for first in range(0, len(doc_ids), 1024):
-        upto = np.concatenate([[ends[first - 1] if first else 0], ends[first : first + 1024]])
-        found = ids.take(pa.array(place[codes[upto[0] : upto[-1]]]))
-        offsets = np.asarray(found.offsets)[upto - upto[0]] - found.offsets[0].as_py()
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found.flatten())
-        joined.append(pa.RecordBatch.from_arrays([doc_ids.slice(first, 1024), lists], ["doc_id", "ids"]))
+    for n, codes in enumerate(row.column("codes").flatten()):
+        own = slice(n * _PACKED_DOCUMENTS, (n + 1) * _PACKED_DOCUMENTS)
+        found = ids.take(pa.array(place[_unsqueeze(codes.as_py())]))
+        offsets = np.asarray(found.offsets)[np.concatenate([[0], np.cumsum(lengths[own])])]
+        lists = pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), found.flatten())
+        joined.append(pa.RecordBatch.from_arrays([doc_ids[own], lists], ["doc_id", "ids"]))
     return pa.Table.from_batches(joined)
 
 
@@ -247,19 +253,9 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def digest_ids(encoded: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``; ids are hashed as little-endian unsigned 32-bit integers."""
-    import hashlib
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, at = np.asarray(ids.flatten()).astype("<u4"), np.asarray(ids.offsets) - ids.offsets[0].as_py()
-            digests = [hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(digests, pa.string()), batch.column("decoded_sha256")],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(
-        digest, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    # Written from the last id to the first, high byte first, and then read backwards.
+    digits = F.array_join(F.transform(F.reverse("ids"), lambda n: F.lpad(F.hex(n), 8, "0")), "")
+    little_endian = F.encode(F.reverse(F.decode(F.unhex(digits), "ISO-8859-1")), "ISO-8859-1")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(little_endian, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
