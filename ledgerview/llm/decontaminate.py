@@ -214,19 +214,21 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def remove_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> DataFrame:
     """The documents with every contaminated span cut out of ``text``; all other columns and rows stay as they are."""
     position, order = documents.columns.index("text"), documents.columns
-    cleaned = documents
-    for automaton in item_automata(items, window, max_words):
-        shared = documents.sparkSession.sparkContext.broadcast(automaton)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(position).to_pylist()
-                for n, text in enumerate(utf8_values(batch)):
-                    if spans := runs(shared.value.scan(normal_words(text))[0]):
-                        texts[n] = cut_words(text, spans).decode()
-                columns = list(batch.columns)
-                columns[position] = pa.array(texts, batch.schema.field(position).type)
-                yield pa.RecordBatch.from_arrays(columns, order)
-
-        cleaned = cleaned.mapInArrow(clean, documents.schema)
-    return cleaned
+    shared = [documents.sparkSession.sparkContext.broadcast(a) for a in item_automata(items, window, max_words)]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(position).to_pylist()
+            for n, text in enumerate(utf8_values(batch)):
+                words = normal_words(text)
+                # Items can overlap in a text, so all of them are looked for before anything is cut.
+                hit = np.zeros(len(words), bool)
+                for automaton in shared:
+                    hit |= automaton.value.scan(words)[0]
+                if spans := runs(hit):
+                    texts[n] = cut_words(text, spans).decode()
+            columns = list(batch.columns)
+            columns[position] = pa.array(texts, batch.schema.field(position).type)
+            yield pa.RecordBatch.from_arrays(columns, order)
+
+    return documents.mapInArrow(clean, documents.schema)

@@ -188,6 +188,16 @@ def test_contaminated_passages(spark, max_words):
     assert clean[62] == "x  x" and clean[61] is None
 
 
+@pytest.mark.parametrize("max_words", [500_000, 4])
+def test_overlapping_items_are_cut_whole(spark, max_words):
+    """Made-up items that share nine words, in one automaton or in several: neither hides the other's end."""
+    words = [f"w{n}" for n in range(17)]
+    items = [(n, " ".join(words[a : a + 12])) for n, a in enumerate([0, 3, 5, 1, 4, 2])]
+    docs = spark.createDataFrame([(1, " ".join(["before", *words, "after"]))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert [r.text for r in decontaminate.remove_contamination(docs, benchmark, max_words=max_words).collect()] == ["before  after"]
+
+
 def test_language_scores(documents, texts):
     learn = lambda i: i is None or zlib.crc32(str(i).encode()) % 7 != 2
     is_learned = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2, F.lit(True))
