@@ -5,7 +5,9 @@ Every line of at least ``MIN_TOKENS`` tokens goes down a tree of fixed depth: fi
 number of tokens, then by its leading tokens, where tokens with a digit count as
 variable. The lines that meet in a leaf are compared token by token. A line joins the
 template it agrees with in ``SIMILARITY`` of its tokens, and the tokens in which it
-differs become variable too.
+differs become variable too. Variable tokens are no agreement: at least half of a
+template's tokens, and ``MIN_CONSTANT`` of them, are constant. Lines with fewer, such as
+the rows of a table of numbers, recur only where their exact tokens do.
 
 A template that occurs in several documents is kept in the first of them (the smallest
 ``doc_id``) and dropped from all others. Shorter lines are left alone, and so are lines
@@ -33,24 +35,36 @@ from ledgerview.llm.texts import replace_text, utf8_values
 MIN_TOKENS = 6
 LEADING_TOKENS = 3
 SIMILARITY = 0.8
+#: As many as the shortest lines of words alone must have in common.
+MIN_CONSTANT = 5
 _VARIABLE = np.uint64(0x5BE0CD19137E2179)
+_VARIABLE_TOKEN = np.uint16(_VARIABLE >> np.uint64(48))
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 
 
+def _enough(constant: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    """Whether so many constant tokens of ``count`` tell a template."""
+    return (constant >= MIN_CONSTANT) & (2 * constant >= count)
+
+
 def _line_table(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Of each line with enough tokens: its text, its number there, leaf, template and token hashes (as offsets and values)."""
     words = Words.of(texts)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[words.data])))
-    tokens = np.where(digits[words.end] > digits[words.start], _VARIABLE, words.hash)
+    variable = digits[words.end] > digits[words.start]
     breaks = np.concatenate(([0], np.cumsum(words.data == 10)))
     line = breaks[words.start]
     first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))[: len(line)]
     count = np.diff(np.append(first, len(line)))
+    constant = np.add.reduceat((~variable).astype(np.int64), first) if len(first) else count
+    exact = np.repeat(~_enough(constant, count), count)
+    tokens = np.where(variable & ~exact, _VARIABLE, words.hash)
     place = np.arange(len(line)) - np.repeat(first, count)
     placed = mix(tokens + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     template = np.add.reduceat(placed, first) if len(first) else placed
     leaf = np.add.reduceat(np.where(place < LEADING_TOKENS, placed, np.uint64(0)), first) if len(first) else placed
-    leaf = mix(leaf + count.astype(np.uint64))
+    # A line that is compared by its exact tokens has a leaf of its own.
+    leaf = np.where(exact[first], mix(template), mix(leaf + count.astype(np.uint64)))
     starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)))
     text = words.text[first]
     number = line[first] - breaks[starts[text]]
@@ -94,10 +108,13 @@ class Leaf:
     def place(self, template: int, tokens: np.ndarray) -> int:
         """The template that a line joins or founds."""
         if self.names:
-            same = (self.tokens == tokens) & self.fixed
+            variable = tokens == _VARIABLE_TOKEN
+            same = (self.tokens == tokens) & self.fixed & ~variable
             agree = same.sum(axis=1)
-            best = int(agree.argmax())
-            if agree[best] >= SIMILARITY * len(tokens):
+            compared = len(tokens) - ((self.tokens == _VARIABLE_TOKEN) & variable).sum(axis=1)
+            share = np.where(_enough(agree, len(tokens)), agree / np.maximum(compared, 1), 0)
+            best = int(share.argmax())
+            if share[best] >= SIMILARITY:
                 self.fixed[best] = same[best]
                 return self.names[best]
         self.names.append(template)

@@ -172,6 +172,19 @@ def test_recurring_lines_are_kept_once(spark):
     assert templates.drop_recurring_lines(frame.where("false")).count() == 0
 
 
+def test_rows_of_numbers_are_no_template(spark):
+    """Made-up tables: rows of other numbers stay, equal rows and notices with a few numbers recur."""
+    rows = [
+        (1, "1 2 3 4 5 6\nBolts of steel 10 11 12 13 14 15 16 17 18\nPosted by the editor on 12 May 2020 at noon"),
+        (2, "7 8 9 10 11 12\nBolts of steel 20 21 22 23 24 25 26 27 28\nPosted by the editor on 30 May 2021 at noon"),
+        (3, "1 2 3 4 5 6\nBolts of steel 10 11 12 13 14 15 16 17 19\nPosted by the author on 7 May 1999 at noon"),
+    ]
+    found = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert _sorted((r.doc_id, r.text) for r in found.collect()) == [
+        rows[0], (2, "7 8 9 10 11 12\nBolts of steel 20 21 22 23 24 25 26 27 28"), (3, "Bolts of steel 10 11 12 13 14 15 16 17 19"),
+    ]
+
+
 @pytest.mark.parametrize("max_words", [500_000, 40])
 def test_contaminated_passages(spark, max_words):
     """With few words per automaton, the items need several."""
