@@ -5,9 +5,10 @@ documents are streamed through it word by word; at each word it knows the longes
 match that ends there. A match is contamination when it is at least ``window``
 words long, or when it covers a whole item that is shorter than that.
 
-The automaton is built on the driver and broadcast, so its size is bounded: test
-items are dealt into groups of at most ``max_words`` words, each with an automaton
-of its own, and the documents pass through one after the other in the same stage.
+The size of an automaton is bounded: test items are dealt into groups of about
+``max_words`` words, and tasks build an automaton of each. Where there are several, each
+task scans its documents with one of them, and the spans found are joined by document.
+The driver only passes the finished automata on, a few at a time.
 
 Null and empty texts have no words and are never contaminated. Items without a word
 match nothing; repeated items each count. Word order alone matters: case (A-Z) and
@@ -16,17 +17,21 @@ ASCII punctuation do not.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.llm.texts import NORMAL_BYTES, normal_words, utf8_values
+from ledgerview.session import reliable_checkpoint
 
 WINDOW = 10
 MAX_WORDS = 500_000
@@ -141,16 +146,69 @@ class ItemAutomaton:
             state = self.link[state]
 
 
-def item_automata(items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> list[ItemAutomaton]:
-    """Automata over all items (``item_id``, ``text``), each over a group of about ``max_words`` words at most."""
-    rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+def item_automata(items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> list[Broadcast[bytes]]:
+    """Pickled automata over all items (``item_id``, ``text``), each over a group of about ``max_words`` words."""
+    rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // (6 * max_words)
-    part = F.pmod(F.xxhash64("text"), F.lit(groups))
-    return [
-        ItemAutomaton.build([(r.item_id, r.text.encode()) for r in rows.where(part == g).collect()], window)
-        for g in range(groups)
-    ]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = [(i, t) for b in batches for i, t in zip(b.column("item_id").to_pylist(), utf8_values(b))]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemAutomaton.build(group, window))], pa.binary())], ["automaton"])
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))).repartition(groups, "part")
+    built = reliable_checkpoint(dealt.groupBy("part").applyInArrow(build, "automaton binary"))
+    # One partition at a time; a broadcast value lies on disk, not in the driver's Python.
+    share = items.sparkSession.sparkContext.broadcast
+    return [share(bytes(r.automaton)) for r in built.toLocalIterator()] or [share(pickle.dumps(ItemAutomaton.build([], window)))]
+
+
+#: Makes the result of a batch of documents from the contaminated spans and the item ids of each.
+Finish = Callable[[pa.RecordBatch, list[list[tuple[int, int]]], list[list[str]]], pa.RecordBatch]
+
+
+def _scan(documents: DataFrame, automata: list[Broadcast[bytes]], finish: Finish, schema: object) -> DataFrame:
+    """What ``finish`` makes of the documents, from the spans that all automata find in them."""
+
+    def hits(shared: Broadcast[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list, list]]:
+        automaton = pickle.loads(shared.value)
+        for batch in batches:
+            found = [automaton.scan(normal_words(text)) for text in utf8_values(batch)]
+            yield batch, [runs(hit) for hit, _ in found], [sorted(map(str, items)) for _, items in found]
+
+    if len(automata) == 1:
+        return documents.mapInArrow(lambda batches: (finish(*h) for h in hits(automata[0], batches)), schema)
+
+    # Two hashes tell rows apart; rows that share both have the same text.
+    keys = [F.xxhash64("doc_id", "text").alias("row"), F.hash("doc_id", "text").alias("more")]
+    keyed = documents.select(*keys, "text")
+
+    def scan_with(shared: Broadcast[bytes]) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, spans, items in hits(shared, batches):
+                at = [n for n, s in enumerate(spans) if s]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("row").take(pa.array(at, pa.int64())), batch.column("more").take(pa.array(at, pa.int64())),
+                        pa.array([list(map(list, spans[n])) for n in at], pa.list_(pa.list_(pa.int64()))),
+                        pa.array([items[n] for n in at], pa.list_(pa.string())),
+                    ],
+                    ["row", "more", "spans", "items"],
+                )
+
+        return keyed.mapInArrow(scan, "row bigint, more int, spans array<array<bigint>>, items array<string>")
+
+    found = reduce(DataFrame.union, map(scan_with, automata)).groupBy("row", "more").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+    )
+    joined = documents.select(*keys, F.struct("*").alias("doc")).join(found, ["row", "more"], "left").select("doc", "spans", "items")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, items = ([v or [] for v in batch.column(c).to_pylist()] for c in ("spans", "items"))
+            yield finish(pa.RecordBatch.from_struct_array(batch.column("doc")), [merged(s) for s in spans], items)
+
+    return joined.mapInArrow(join, schema)
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> DataFrame:
@@ -158,41 +216,33 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
 
     ``hit_spans`` holds ``[start, end)`` word positions in order, without overlaps; ``items`` the ids as text, sorted.
     """
-    spark = documents.sparkSession
-    schema = "doc_id {}, text string, n_words bigint, hit_spans array<struct<start:bigint,end:bigint>>, items array<string>"
-    found = documents.select(
-        "doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
-        F.lit(None).cast("array<struct<start:bigint,end:bigint>>").alias("hit_spans"),
-        F.lit(None).cast("array<string>").alias("items"),
+
+    def finish(batch: pa.RecordBatch, spans: list[list[tuple[int, int]]], items: list[list[str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"), pa.array([len(normal_words(t)) for t in utf8_values(batch)], pa.int64()),
+                pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                pa.array(items, pa.list_(pa.string())),
+            ],
+            ["doc_id", "n_words", "hit_spans", "items"],
+        )
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return _scan(
+        documents.select("doc_id", "text"), item_automata(items, window, max_words), finish,
+        f"doc_id {kind}, n_words bigint, hit_spans array<struct<start:bigint,end:bigint>>, items array<string>",
     )
-    automata = item_automata(items, window, max_words)
-    for n, automaton in enumerate(automata, 1):
-        shared, last = spark.sparkContext.broadcast(automaton), n == len(automata)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts, spans, names = [], [], []
-                before = zip(batch.column("hit_spans").to_pylist(), batch.column("items").to_pylist())
-                for text, (old_spans, old_items) in zip(utf8_values(batch), before):
-                    words = normal_words(text)
-                    hit, items = shared.value.scan(words)
-                    for s in old_spans or ():
-                        hit[s["start"] : s["end"]] = True
-                    counts.append(len(words))
-                    spans.append([{"start": a, "end": b} for a, b in runs(hit)])
-                    names.append(sorted({*map(str, items), *(old_items or ())}))
-                text = pa.nulls(len(batch), pa.string()) if last else batch.column("text")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id"), text, pa.array(counts, pa.int64()),
-                        pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                        pa.array(names, pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "text", "n_words", "hit_spans", "items"],
-                )
 
-        found = found.mapInArrow(scan, schema.format(documents.schema["doc_id"].dataType.simpleString()))
-    return found.drop("text")
+
+def merged(spans: list[list[int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that touch or overlap as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            start, last = joined.pop()
+            end = max(end, last)
+        joined.append((start, end))
+    return joined
 
 
 def runs(mask: np.ndarray) -> list[tuple[int, int]]:
@@ -214,21 +264,14 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def remove_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> DataFrame:
     """The documents with every contaminated span cut out of ``text``; all other columns and rows stay as they are."""
     position, order = documents.columns.index("text"), documents.columns
-    shared = [documents.sparkSession.sparkContext.broadcast(a) for a in item_automata(items, window, max_words)]
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(position).to_pylist()
-            for n, text in enumerate(utf8_values(batch)):
-                words = normal_words(text)
-                # Items can overlap in a text, so all of them are looked for before anything is cut.
-                hit = np.zeros(len(words), bool)
-                for automaton in shared:
-                    hit |= automaton.value.scan(words)[0]
-                if spans := runs(hit):
-                    texts[n] = cut_words(text, spans).decode()
-            columns = list(batch.columns)
-            columns[position] = pa.array(texts, batch.schema.field(position).type)
-            yield pa.RecordBatch.from_arrays(columns, order)
-
-    return documents.mapInArrow(clean, documents.schema)
+    def finish(batch: pa.RecordBatch, spans: list[list[tuple[int, int]]], _: list[list[str]]) -> pa.RecordBatch:
+        texts = batch.column(position).to_pylist()
+        for n, found in enumerate(spans):
+            if found:
+                texts[n] = cut_words(texts[n].encode(), found).decode()
+        columns = list(batch.columns)
+        columns[position] = pa.array(texts, batch.schema.field(position).type)
+        return pa.RecordBatch.from_arrays(columns, order)
+
+    return _scan(documents, item_automata(items, window, max_words), finish, documents.schema)

@@ -209,6 +209,16 @@ def test_overlapping_items_are_cut_whole(spark, max_words):
     docs = spark.createDataFrame([(1, " ".join(["before", *words, "after"]))], "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     assert [r.text for r in decontaminate.remove_contamination(docs, benchmark, max_words=max_words).collect()] == ["before  after"]
+    assert decontaminate.remove_contamination(docs, benchmark.where("false")).collect() == docs.collect()
+
+
+def test_automata_are_built_by_tasks(spark, monkeypatch):
+    """The driver's own process can't build one here; the workers' can."""
+    monkeypatch.setattr(decontaminate.ItemAutomaton, "build", None)
+    items = spark.createDataFrame([(n, f"a{n} b{n} c{n}") for n in range(30)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(None, "x a3 b3 c3 a4 b4 c4 y"), (1, "a1 b2 c3")], "doc_id bigint, text string")
+    found = {r.doc_id: ([tuple(s) for s in r.hit_spans], r.items) for r in decontaminate.find_contamination(docs, items, max_words=20).collect()}
+    assert found == {None: ([(1, 7)], ["3", "4"]), 1: ([], [])}
 
 
 def test_language_scores(documents, texts):
