@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.llm import bpe, decontaminate, maxent, quality, simhash, templates, toxicity, urls
+from ledgerview.llm import bpe, codes, decontaminate, maxent, quality, shards, simhash, templates, toxicity, urls
 from ledgerview.llm.texts import held_out
 from ledgerview.session import reliable_checkpoint
 
@@ -87,3 +87,16 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = held_out(F.col("doc_id"), 7, 2)
     scored = maxent.score_documents(_table(spark, data_dir, "documents"), learn=~out)
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents over 8 shards by their id, and say where a ninth shard would move them."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    sizes = _table(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    return shards.shard_rows(sizes, "doc_id", 8).select("row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 8 entry numbers, with what the compression loses."""
+    return codes.compress_vectors(_table(spark, data_dir, "embeddings")).withColumn("code", F.lower(F.hex("code")))
