@@ -422,3 +422,16 @@ def stream_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result text line per joined-line change, numbered in update order and written to a folder."""
     return stream_jobs.result_text(spark, _logs(spark, data_dir), work_dir(spark, "stream-result-text"), DEFAULT)
 
+
+
+def stream_result_text_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result text line for each group that an arrival changes, with log rows taken in the order they were logged."""
+    root = work_dir(spark, "arrival-result-text")
+    return stream_jobs.result_text_by_arrival(spark, _logs(spark, data_dir), root, DEFAULT, batches=3)
+
+
+def returned_items_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the revenue lost on lines returned from the orders of the last quarter of 1993, kept current from the logs."""
+    logs = {name: stream.stream_table(spark, data_dir, name) for name in LOG_NAMES}
+    nation = read_table(spark, data_dir, "nation")
+    return stream_jobs.returned_items_view(spark, logs, nation, work_dir(spark, "returned-items")).report()

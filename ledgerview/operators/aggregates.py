@@ -16,6 +16,9 @@ from ledgerview.functions.money import TOTAL_REVENUE_TYPE, total, zero_revenue
 from ledgerview.operators.running import running_totals
 from ledgerview.sources.tables import GROUP_KEY, LINE_IDENTITY
 
+# Stands for the time before any commit.
+BEFORE_ALL = -(2**62)
+
 # Order of deltas within a group: commit, retractions first, then line identity and customer.
 DELTA_ORDER = ("seq", "w", *LINE_IDENTITY[1:], "o_custkey")
 
@@ -58,17 +61,41 @@ def running_updates(deltas: DataFrame) -> DataFrame:
     )
 
 
-def group_states_per_seq(deltas: DataFrame) -> DataFrame:
+def _changes_per_seq(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy(*GROUP_KEY, "seq").agg(
+        F.sum(signed_revenue()).alias("d_revenue"), F.sum("w").cast("bigint").alias("d_lines")
+    )
+
+
+def group_states_after_one(deltas: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``group_states_per_seq`` for deltas that all have the same ``seq``: no running totals are needed."""
+    changes = _changes_per_seq(deltas)
+    if before is None:
+        before = changes.select(*GROUP_KEY, F.lit(0).alias("lines"), zero_revenue().alias("revenue")).limit(0)
+    before = before.select(*GROUP_KEY, F.col("lines").alias("lines_before"), F.col("revenue").alias("revenue_before"))
+    joined = changes.join(before, list(GROUP_KEY), "left").na.fill(0, ["lines_before", "revenue_before"])
+    return joined.select(
+        *GROUP_KEY, "seq",
+        (F.col("lines_before") + F.col("d_lines")).cast("bigint").alias("lines"),
+        F.col("lines_before").cast("bigint").alias("lines_before"),
+        total(F.col("revenue_before") + F.col("d_revenue")).alias("revenue"),
+        total("revenue_before").alias("revenue_before"),
+    )
+
+
+def group_states_per_seq(deltas: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Each group's ``lines`` and ``revenue`` after every commit at which it changed.
 
     Deltas are first summed per (group, seq) - map-side combined - so the running
-    totals run over commits, not events. Adds ``lines_before``.
+    totals run over commits, not events. Adds ``lines_before`` and ``revenue_before``.
+    ``before`` holds the ``lines`` and ``revenue`` that groups start with, else nothing.
     """
-    per_seq = deltas.groupBy(*GROUP_KEY, "seq").agg(
-        F.sum(signed_revenue()).alias("d_revenue"), F.sum("w").cast("bigint").alias("d_lines")
-    )
+    per_seq = _changes_per_seq(deltas)
+    if before is not None:
+        start = before.select(*GROUP_KEY, F.lit(BEFORE_ALL).alias("seq"), F.col("revenue").alias("d_revenue"), F.col("lines").alias("d_lines"))
+        per_seq = per_seq.unionByName(start)
     ran = running_totals(per_seq, GROUP_KEY, ["seq"], {"lines": F.col("d_lines"), "revenue": F.col("d_revenue")})
-    return ran.select(
+    return ran.where(F.col("seq") > F.lit(BEFORE_ALL)).select(
         *GROUP_KEY, "seq",
         F.col("lines").cast("bigint").alias("lines"),
         (F.col("lines") - F.col("d_lines")).cast("bigint").alias("lines_before"),

@@ -17,6 +17,7 @@ adaptive skew-join splitting of the large side; all filters run before the joins
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -126,6 +127,11 @@ def live_order_periods(logs: ChangeLogs, params: ViewParams, as_of: int | None =
     """Periods in which an order identity is current, dated before the cutoff, with its customer in the segment."""
     customers = validity_periods(logs.customers, CUSTOMER_IDENTITY, where=params.customer_filter(), as_of=as_of)
     orders = validity_periods(logs.orders, ORDER_IDENTITY, where=params.order_filter(), as_of=as_of)
+    return join_order_periods(customers, orders)
+
+
+def join_order_periods(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Periods in which an order of ``orders`` and a customer with its key are both current."""
     c = customers.select("c_custkey", F.col("valid_from").alias("c_from"), F.col("valid_to").alias("c_to"))
     o = orders.select(*ORDER_IDENTITY, F.col("valid_from").alias("o_from"), F.col("valid_to").alias("o_to"))
     start, end = _intersect(F.col("o_from"), F.col("o_to"), F.col("c_from"), F.col("c_to"))
@@ -143,7 +149,11 @@ def pair_periods(logs: ChangeLogs, params: ViewParams, as_of: int | None = None)
     exit was caused by the line itself or by its parents.
     """
     lines = validity_periods(logs.lines, LINE_IDENTITY, where=params.line_filter(), as_of=as_of)
-    orders = live_order_periods(logs, params, as_of)
+    return join_line_periods(lines, live_order_periods(logs, params, as_of))
+
+
+def join_line_periods(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``pair_periods`` of given periods of lines and of live orders."""
     l = lines.select(*LINE_IDENTITY, F.col("valid_from").alias("line_from"), F.col("valid_to").alias("line_to"))
     o = orders.select(
         F.col("o_orderkey"), "o_custkey", "o_orderdate", "o_shippriority",
@@ -163,8 +173,11 @@ def pair_periods(logs: ChangeLogs, params: ViewParams, as_of: int | None = None)
 
 def revenue_deltas(logs: ChangeLogs, params: ViewParams, as_of: int | None = None, *, with_line_period: bool = False) -> DataFrame:
     """Signed changes of the joined line set: ``w = 1`` when a pair enters, ``-1`` when it leaves."""
-    periods = pair_periods(logs, params, as_of)
-    extra = ["line_from", "line_to"] if with_line_period else []
+    return period_deltas(pair_periods(logs, params, as_of), ["line_from", "line_to"] if with_line_period else [])
+
+
+def period_deltas(periods: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The start of each pair period as ``w = 1`` and its end, if it has one, as ``w = -1``."""
     # One pass over the periods: each expands into its entry and, if closed, its exit.
     edges = F.array(
         F.struct(F.col("valid_from").alias("seq"), F.lit(1).alias("w")),

@@ -55,7 +55,7 @@ def stored_buckets(spark: SparkSession, path: str, proposed: int) -> int:
     stored = read_if_exists(spark, layout)
     if stored is not None:
         return stored.first().buckets
-    spark.createDataFrame([(proposed,)], "buckets int").coalesce(1).write.parquet(layout)
+    spark.createDataFrame([(proposed,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
     return proposed
 
 

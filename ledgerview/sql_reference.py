@@ -207,6 +207,15 @@ CURRENT_LINES_SQL = f"""SELECT {LINE_ID}, seq, l_partkey, l_suppkey, l_quantity,
 FROM line_log QUALIFY row_number() OVER (PARTITION BY {LINE_ID} ORDER BY seq DESC, event_id DESC) = 1
                       AND coalesce(op, 'INSERT') <> 'DELETE'"""
 
+RETURNED_ITEMS_SQL = f"""WITH cur_c AS ({CURRENT_CUSTOMERS_SQL}), cur_o AS ({CURRENT_ORDERS_SQL}), cur_l AS ({CURRENT_LINES_SQL}),
+counting AS (
+  SELECT DISTINCT o_custkey, {LINE_ID} FROM cur_l JOIN cur_o ON l_orderkey = o_orderkey
+  WHERE l_returnflag = 'R' AND o_orderdate BETWEEN DATE '1993-10-01' AND DATE '1993-12-31'),
+lost AS (SELECT o_custkey, CAST(sum({REVENUE}) AS DECIMAL(38,2)) AS revenue FROM counting GROUP BY o_custkey),
+named AS (SELECT * FROM cur_c QUALIFY row_number() OVER (PARTITION BY c_custkey ORDER BY seq DESC, c_mktsegment) = 1)
+SELECT c_custkey, c_name, revenue, c_acctbal, n_name, c_address, c_phone, c_comment
+FROM lost JOIN named ON c_custkey = o_custkey LEFT JOIN nation ON n_nationkey = c_nationkey"""
+
 
 def _verdicts(log: str, identity: str) -> str:
     return f"""SELECT '{log}' AS log, event_id, seq, ins, {identity},

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerview.functions.render import result_line
 from ledgerview.operators import aggregates, joins
+from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.history import order_report_json
 from ledgerview.operators.joins import ViewParams
 from ledgerview.operators.running import running_totals
-from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, read_if_exists, snapshot_summary, stored_buckets
+from ledgerview.plans.maintained import SHOWS, MaintainedView
+from ledgerview.plans.ranges import AppendedRanges
+from ledgerview.plans.returned_items import ReturnedItems
+from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary, stored_buckets
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
 from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, run_to_end, latest_per_key, stateful_by_identity
@@ -105,6 +109,14 @@ def duplicate_key_alerts(
     return latest.where("alert").select("event_id", "seq", "o_orderkey", "report")
 
 
+def _append_lines(spark: SparkSession, rendered: DataFrame, root: str, upto: int, order: str) -> None:
+    """Write the lines of a range as a table, ``lines/upto=N``, and as text in ``order``, ``text/upto=N``."""
+    lines, text = (f"{root}/{kind}/upto={upto}" for kind in ("lines", "text"))
+    rendered.write.mode("overwrite").parquet(lines)
+    ordered = spark.read.parquet(lines).repartitionByRange(order, "line").sortWithinPartitions(order, "line")
+    ordered.select("line").write.mode("overwrite").text(text)
+
+
 RESULT_SCHEMA = "ordinal bigint, seq bigint, line string, upto bigint"
 
 
@@ -113,25 +125,74 @@ def result_text(spark: SparkSession, logs: ChangeLogs, root: str, params: ViewPa
 
     Each call writes the lines of the commits that came since the one before into a
     folder of their own, named by its last commit (``lines/upto=N`` with ordinals,
-    ``text/upto=N`` as text), and leaves earlier folders alone. A call that stopped half
-    way is repeated into the same folder. Commits are applied in ``seq`` order, so a
+    ``text/upto=N`` as text), and leaves earlier folders alone. If a call stopped half
+    way, the next one first repeats its commits into the same folder. Commits are applied in ``seq`` order, so a
     line's ordinal never changes once its commit is written. Ordinals come from a
     block-wise running count, so no single task numbers all lines.
     """
     root = root.rstrip("/")
-    progress = read_if_exists(spark, f"{root}/_progress")
-    done = -1 if progress is None else progress.agg(F.max("upto")).first()[0]
     last = max((logs.by_name(n).agg(F.max("seq")).first()[0] or 0) for n in LOG_NAMES)
-    if last > done:
-        updates = aggregates.running_updates(joins.revenue_deltas(logs, params))
+    for done, upto in AppendedRanges(spark, f"{root}/_progress").open([last]):
+        updates = aggregates.running_updates(joins.revenue_deltas(logs, params, as_of=upto))
         order = ["seq", *aggregates.DELTA_ORDER[1:], *GROUP_KEY]
         numbered = running_totals(updates, [], order, {"ordinal": F.lit(1).cast("bigint")})
-        fresh = numbered.where((F.col("seq") > done) & (F.col("seq") <= last))
+        fresh = numbered if done is None else numbered.where(F.col("seq") > done)
         rendered = fresh.select(F.col("ordinal").cast("bigint").alias("ordinal"), "seq", result_line().alias("line"))
-        lines, text = (f"{root}/{kind}/upto={last}" for kind in ("lines", "text"))
-        rendered.write.mode("overwrite").parquet(lines)
-        spark.read.parquet(lines).repartitionByRange("ordinal").sortWithinPartitions("ordinal").select("line").write.mode(
-            "overwrite"
-        ).text(text)
-        spark.createDataFrame([(last,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{root}/_progress")
+        _append_lines(spark, rendered, root, upto, "ordinal")
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{root}/lines").drop("upto")
+
+
+ARRIVAL_SCHEMA = "logged_at timestamp, line string, upto bigint"
+
+
+def result_text_by_arrival(
+    spark: SparkSession, logs: ChangeLogs, root: str, params: ViewParams = ViewParams(), batches: int = 1
+) -> DataFrame:
+    """Append one text line for each group that an arrival changes, when log rows come out of commit order.
+
+    Rows arrive in the order of ``logged_at``; among those that have arrived, events take
+    effect in ``seq`` order. Each call takes the arrivals since the last one, in ``batches``
+    spans of time, and carries the view on from its stored state. A removed group gets a
+    line with ``isValid=false``. Written lines never change, and no row may arrive later
+    with a ``logged_at`` that was already taken.
+    """
+    root = root.rstrip("/")
+    view = MaintainedView(spark, f"{root}/view", params)
+    arrived = {
+        feed: log.select("*", F.unix_micros("logged_at").alias("at"), F.struct("seq", "event_id").alias("rank"), is_insert().alias("is_insert"))
+        for feed, log in (("customer", logs.customers), ("orders", logs.orders), ("lineitem", logs.lines))
+    }
+    ranges = AppendedRanges(spark, f"{root}/_progress")
+    spans = [log.agg(F.min("at"), F.max("at")).first() for log in arrived.values()]
+    first, last = min((s[0] for s in spans if s[0] is not None), default=None), max((s[1] for s in spans if s[1] is not None), default=None)
+    start = first if ranges.done() is None else max(first, ranges.done())
+    ends = [] if last is None or last < start else [start + (last - start) * n // batches for n in range(1, batches + 1)]
+    for done, upto in ranges.open(ends):
+        new = (F.col("at") <= upto) if done is None else (F.col("at") > done) & (F.col("at") <= upto)
+        states = view.apply(upto, {feed: log.where(new) for feed, log in arrived.items()})
+        valid = F.col("lines") > 0
+        line = result_line(valid, revenue=F.when(valid, F.col("revenue")).otherwise(F.lit(0)))
+        shown = states.where(F.expr(SHOWS)).select(F.timestamp_micros("at").alias("logged_at"), line.alias("line"))
+        _append_lines(spark, shown, root, upto, "logged_at")
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/lines").drop("upto")
+
+
+def returned_items_view(
+    spark: SparkSession, logs: dict[str, DataFrame], nation: DataFrame, root: str, quarter: str = "1993-10-01", every: str | None = None
+) -> ReturnedItems:
+    """Keep the returned-item report current from the three logs, read as one stream.
+
+    ``every`` says how often to look for new files; then the query runs until it is
+    stopped. Without it, everything available is applied, and the next call goes on there.
+    """
+    report = ReturnedItems(spark, f"{root.rstrip('/')}/report", nation, quarter)
+    marked = [logs[name].withColumn("log", F.lit(name)) for name in LOG_NAMES]
+    events = marked[0].unionByName(marked[1], allowMissingColumns=True).unionByName(marked[2], allowMissingColumns=True)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        report.apply(batch_id, *[batch.where(F.col("log") == name) for name in LOG_NAMES])
+
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+    query = writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+    run_to_end(query)
+    return report
