@@ -21,7 +21,7 @@ from ledgerview.operators import aggregates, history, joins, profile
 from ledgerview.operators.changelog import current_rows
 from ledgerview.operators.joins import PAIR_COLUMNS, ViewParams
 from ledgerview.plans import shipping_priority as sp
-from ledgerview.plans import snapshots, text_job
+from ledgerview.plans import bounded_lateness, snapshots, text_job
 from ledgerview.session import work_dir
 from ledgerview.sources import text_feeds
 from ledgerview.sources.tables import (
@@ -435,3 +435,9 @@ def returned_items_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = {name: stream.stream_table(spark, data_dir, name) for name in LOG_NAMES}
     nation = read_table(spark, data_dir, "nation")
     return stream_jobs.returned_items_view(spark, logs, nation, work_dir(spark, "returned-items")).report()
+
+
+def q3_stream_view_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view from logs taken in commit order, where rows that wait for a parent for over 200,000 commits are dropped."""
+    root = work_dir(spark, "bounded-view")
+    return bounded_lateness.bounded_view(spark, _logs(spark, data_dir), root, DEFAULT, batches=3)

@@ -64,11 +64,11 @@ class ReturnedItems:
         pairs = join_line_periods(periods_since(old_lines, lines, LINE_IDENTITY), periods_since(old_orders, orders, ORDER_IDENTITY))
         deltas = period_deltas(pairs).where(F.col("seq") > F.lit(BEFORE_ALL))
         change = reliable_checkpoint(deltas.groupBy(*self.matches.identity).agg(F.sum("w").alias("d_orders"), F.first("revenue").alias("line_revenue")))
-        matches = reliable_checkpoint(_added(self.matches, version, change, "orders"))
+        matches = reliable_checkpoint(self.matches.added(version, change, "orders"))
 
         turned = F.expr("int(orders > 0) - int(orders_before > 0)")
         moved = matches.groupBy("o_custkey").agg(F.sum(turned * F.col("line_revenue")).alias("d_revenue"), F.sum(turned).alias("d_lines"))
-        totals = reliable_checkpoint(_added(self.totals, version, moved, "revenue", "lines"))
+        totals = reliable_checkpoint(self.totals.added(version, moved, "revenue", "lines"))
         together(
             lambda: self.orders.write(version, newest_events(old_orders, orders, ORDER_IDENTITY)),
             lambda: self.lines.write(version, newest_events(same, lines, LINE_IDENTITY)),
@@ -96,14 +96,3 @@ class ReturnedItems:
         """The report as it stands."""
         return self.sink.now().where("reported").select(*REPORT)
 
-
-def _added(stored: StoredRows, version: int, changes: DataFrame, *names: str) -> DataFrame:
-    """``changes`` with each stored sum ``name`` before (``name_before``) and after ``d_name`` is added."""
-    keys = list(stored.identity)
-    before = stored.before(version, changes.select(*keys))
-    if before is None:
-        old = changes.select("*", *[F.lit(None).cast("int").alias(f"{n}_stored") for n in names])
-    else:
-        old = changes.join(before.select(*keys, *[F.col(n).alias(f"{n}_stored") for n in names]), keys, "left")
-    start = {n: F.coalesce(F.col(f"{n}_stored"), F.lit(0)) for n in names}
-    return old.select(*changes.columns, *[start[n].alias(f"{n}_before") for n in names], *[(start[n] + F.col(f"d_{n}")).alias(n) for n in names])

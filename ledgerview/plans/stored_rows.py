@@ -30,7 +30,9 @@ MOST_BUCKETS = 4096
 class StoredRows:
     """The newest row of each ``identity``; ``key`` is the identity column that lookups go by."""
 
-    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str], key: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str], key: str, rows_per_bucket: int = ROWS_PER_BUCKET, gone: str | None = None):
+        """``gone`` says which rows stand for nothing any more, and are left out when a base is made."""
+        self.gone = gone
         self.spark, self.path, self.identity, self.key = spark, path.rstrip("/"), tuple(identity), key
         self.rows_per_bucket = rows_per_bucket
         self._bases: list | None = None
@@ -78,11 +80,26 @@ class StoredRows:
         newest = rows.groupBy(*self.identity).agg(F.max_by(F.struct(*others), "version").alias("newest"))
         return newest.select(*self.identity, "newest.*")
 
+    def added(self, version: int, changes: DataFrame, *names: str) -> DataFrame:
+        """``changes`` with each stored sum ``name`` as it was before ``version`` (``name_before``) and after ``d_name`` is added."""
+        keys = list(self.identity)
+        before = self.before(version, changes.select(*keys))
+        if before is None:
+            old = changes.select("*", *[F.lit(None).cast("int").alias(f"{n}_stored") for n in names])
+        else:
+            old = changes.join(before.select(*keys, *[F.col(n).alias(f"{n}_stored") for n in names]), keys, "left")
+        start = {n: F.coalesce(F.col(f"{n}_stored"), F.lit(0)) for n in names}
+        return old.select(
+            *changes.columns, *[start[n].alias(f"{n}_before") for n in names], *[(start[n] + F.col(f"d_{n}")).alias(n) for n in names]
+        )
+
     def compact(self, version: int) -> None:
         """Fold all versions up to ``version`` into a new base, with as many buckets as its rows need."""
         rows = self._newest(version + 1, self._base(version), None)
         if rows is None:
             return
+        if self.gone:
+            rows = rows.where(f"NOT ({self.gone})")
         buckets = min(MOST_BUCKETS, -(-rows.count() // self.rows_per_bucket))  # none without rows
         number = len(self._named_bases()) + 1
         dealt = rows.select("*", self._bucket(max(1, buckets))).repartition("bucket")

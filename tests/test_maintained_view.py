@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerview import sql_reference as sql
 from ledgerview.operators import aggregates, joins
 from ledgerview.operators.changelog import is_insert
+from ledgerview.plans.bounded_lateness import BoundedView, bounded_view
 from ledgerview.plans.maintained import MaintainedView
 from ledgerview.plans.shipping_priority import shipping_priority_as_of
 from ledgerview.plans.stored_rows import StoredRows
@@ -147,3 +148,45 @@ def test_returned_items_from_shuffled_streams(spark, data_root, folder, monkeypa
         report = streams.returned_items_view(spark, given, nation, root).report()
     assert rows(report) == duckdb_rows(data_dir, sql.RETURNED_ITEMS_SQL, report.columns)
     assert report.count() > 0
+
+
+def _plain_bounded_view(events: list[tuple], lateness: int) -> tuple[dict, dict]:
+    """Commit by commit over plain sets: who is present, since when a wait lasts, and what is dropped."""
+    customers, waits = set(), {"o": {}, "l": {}}
+    params = {"c": lambda r: r[1] == "BUILDING", "o": lambda r: r[2] < day("1995-03-15"), "l": lambda r: r[4] > day("1995-03-15")}
+    for seq in range(1, max(e[0] for e in events) + 1):
+        for rows_of in waits.values():
+            for row in [r for r, since in rows_of.items() if since is not None and since + lateness < seq]:
+                del rows_of[row]
+        for _, op, table, row in [e for e in events if e[0] == seq and params[e[2]](e[3])]:
+            if table == "c":
+                customers = customers - {row[0]} if op == "DELETE" else customers | {row[0]}
+            elif op == "DELETE":
+                waits[table].pop(row, None)
+            else:
+                waits[table].setdefault(row, None)
+        for table, served in (("o", lambda r: r[1] in customers), ("l", lambda r: any(o[0] == r[0] and w is None for o, w in waits["o"].items()))):
+            for row, since in waits[table].items():
+                waits[table][row] = None if served(row) else seq if since is None else since
+    view: dict = {}
+    for order, wait in waits["o"].items():
+        for line in [r for r in waits["l"] if wait is None and r[0] == order[0]]:
+            group = (order[0], order[2].isoformat(), order[3])
+            view[group] = view.get(group, 0) + (line[2] * (1 - line[3])).quantize(D("0.01"), "ROUND_HALF_UP")
+    return view, waits["l"]
+
+
+@pytest.mark.parametrize("seed, batches", [(3, 1), (4, 3)])
+def test_bounded_lateness(spark, seed, batches):
+    """Rows that waited too long are out of the view and of the stored state; without a bound the view is whole."""
+    events = _random_events(seed, 200)
+    logs = build_logs(spark, events)
+    for lateness in (6, 10_000):
+        root = work_dir(spark, "bounded")
+        found = bounded_view(spark, logs, root, lateness=lateness, batches=batches)
+        view, lines = _plain_bounded_view(events, lateness)
+        assert {r[:3]: D(r[3]) for r in rows(found)} == view
+        stored = BoundedView(spark, f"{root}/view").lines.now()
+        waiting_too_long = {r for r, since in lines.items() if since is not None and since + lateness <= 200}
+        assert {r[:-1] for r in map(tuple, stored.collect())} == set(lines) - waiting_too_long
+    assert rows(found) == rows(shipping_priority_as_of(logs))
