@@ -22,6 +22,7 @@ from ledgerview.operators.changelog import current_rows
 from ledgerview.operators.joins import PAIR_COLUMNS, ViewParams
 from ledgerview.plans import shipping_priority as sp
 from ledgerview.plans import bounded_lateness, snapshots, text_job
+from ledgerview.plans.maintained import MaintainedView
 from ledgerview.session import work_dir
 from ledgerview.sources import text_feeds
 from ledgerview.sources.tables import (
@@ -98,12 +99,12 @@ def q3_view_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q3_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the view at the middle commit, then refresh it in place to the last commit."""
+    """Store the view at the middle commit, then refresh it to the last commit from the changes between them."""
     logs = _logs(spark, data_dir)
-    _, mid, hi = commit_bounds(logs)
-    path = work_dir(spark, "stored-view")
-    snapshots.store_view(sp.shipping_priority_as_of(logs, DEFAULT, mid), path, mid)
-    return snapshots.incremental_refresh(spark, logs, path, mid, hi, DEFAULT)
+    lo, mid, hi = commit_bounds(logs)
+    view = MaintainedView(spark, work_dir(spark, "stored-view"), DEFAULT)
+    view.refresh(logs, lo - 1, mid)
+    return view.refresh(logs, mid, hi)
 
 
 def view_summary_per_seq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,9 +382,9 @@ def _stream_view(spark: SparkSession, data_dir: str) -> stream.StreamLayout:
 
 
 def q3_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view kept current by streaming queries over the logs; the final live state of the sink."""
-    layout = _stream_view(spark, data_dir)
-    return stream.live_view(spark, layout)
+    """The view kept current by a streaming query over the logs; the final live state of the sink."""
+    logs = {name: stream.stream_table(spark, data_dir, name) for name in LOG_NAMES}
+    return stream_jobs.maintained_view(spark, logs, work_dir(spark, "q3-stream"), DEFAULT).view()
 
 
 def stream_line_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerview.functions.money import TOTAL_REVENUE_TYPE
 from ledgerview.operators.aggregates import BEFORE_ALL, group_states_after_one, group_states_per_seq
+from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.joins import ViewParams, join_line_periods, join_order_periods, period_deltas
 from ledgerview.plans.stored_rows import StoredRows
 from ledgerview.session import reliable_checkpoint
-from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTITY, ORDER_IDENTITY
+from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTITY, ORDER_IDENTITY, ChangeLogs
 
 COMPACT_EVERY = 16
 
@@ -141,14 +143,25 @@ class MaintainedView:
         )
         return states
 
+    def refresh(self, logs: ChangeLogs, after: int, upto: int) -> DataFrame:
+        """Bring the view from one commit to a later one by the events between them; returns the view."""
+        between = (F.col("seq") > after) & (F.col("seq") <= upto)
+        rank, now = F.struct("seq", "event_id").alias("rank"), F.lit(upto).cast("bigint").alias("at")
+        named = {"customer": logs.customers, "orders": logs.orders, "lineitem": logs.lines}
+        self.apply(upto, {feed: log.where(between).select("*", rank, now, is_insert().alias("is_insert")) for feed, log in named.items()}, one_time=True)
+        return self.view(upto)
+
     def compact(self, version: int) -> None:
         """Fold what was stored up to ``version``, so that later lookups read fewer files."""
         for table in (self.customers, self.orders, self.orders_by_customer, self.lines, self.groups):
             table.compact(version)
 
-    def view(self, version: int) -> DataFrame:
-        """The view as it stood after ``version``."""
-        return self.groups.before(version + 1).where("lines > 0").select(*GROUP_KEY, "revenue")
+    def view(self, version: int | None = None) -> DataFrame:
+        """The view as it stood after ``version``, or as it stands."""
+        groups = self.groups.now() if version is None else self.groups.before(version + 1)
+        if groups is None:
+            return self.spark.createDataFrame([], f"l_orderkey bigint, o_orderdate date, o_shippriority int, revenue {TOTAL_REVENUE_TYPE}")
+        return groups.where("lines > 0").select(*GROUP_KEY, "revenue")
 
 
 def newest_events(before: DataFrame | None, events: DataFrame, identity: tuple[str, ...]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Current-row snapshot tables maintained by merges, and a stored view refreshed in place.
+"""Current-row snapshot tables maintained by merges.
 
 A snapshot table holds one row per row identity with its last event's
 attributes, ``seq``, ``event_id`` and ``present`` (false once deleted; the row
@@ -21,12 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerview.operators.changelog import is_insert
-from ledgerview.operators.joins import ViewParams
-from ledgerview.plans.shipping_priority import shipping_priority_as_of
 from ledgerview.session import reliable_checkpoint
 from ledgerview.sources.tables import (
     ATTRIBUTES_OF_LOG,
-    GROUP_KEY,
     IDENTITY_OF_LOG,
     LOG_NAMES,
     SNAPSHOT_OF_LOG,
@@ -158,71 +155,3 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
             ).select(F.lit(SNAPSHOT_OF_LOG[name]).alias("snapshot"), "live_rows", "last_seq")
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-# ---------------------------------------------------------------- stored view
-
-
-def store_view(view: DataFrame, path: str, commit: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a view table partitioned by order-key bucket, recording its commit."""
-    view.select("*", _bucket(["l_orderkey"], buckets).alias("bucket")).repartition("bucket").write.mode(
-        "overwrite"
-    ).partitionBy("bucket").parquet(f"{path}/rows")
-    view.sparkSession.createDataFrame([(commit,)], "commit bigint").write.mode("overwrite").parquet(f"{path}/_commit")
-
-
-def affected_order_keys(logs: ChangeLogs, s1: int, s2: int) -> DataFrame:
-    """Order keys whose groups may differ between commits ``s1`` and ``s2``.
-
-    Keys of changed lines and orders, and the orders (as of ``s2``) of changed customers.
-    """
-    window = (F.col("seq") > F.lit(s1)) & (F.col("seq") <= F.lit(s2))
-    from_lines = logs.lines.where(window).select(F.col("l_orderkey").alias("k"))
-    from_orders = logs.orders.where(window).select(F.col("o_orderkey").alias("k"))
-    changed_customers = logs.customers.where(window).select("c_custkey").distinct()
-    orders_upto = logs.orders.where(F.col("seq") <= F.lit(s2))
-    from_customers = orders_upto.join(
-        changed_customers, orders_upto["o_custkey"] == changed_customers["c_custkey"], "left_semi"
-    ).select(F.col("o_orderkey").alias("k"))
-    return from_lines.unionByName(from_orders).unionByName(from_customers).distinct()
-
-
-def incremental_refresh(
-    spark: SparkSession, logs: ChangeLogs, path: str, s1: int, s2: int,
-    params: ViewParams = ViewParams(), buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Bring a stored view from commit ``s1`` to ``s2`` touching only affected order keys.
-
-    The view is recomputed for the affected keys only (every log is first
-    semi-joined to those keys), then merged into the stored table: their groups
-    are replaced, groups they no longer have are dropped, and buckets without an
-    affected key are not rewritten. Returns the stored table afterwards.
-    """
-    keys = affected_order_keys(logs, s1, s2)
-    lines = logs.lines.join(keys, logs.lines["l_orderkey"] == keys["k"], "left_semi")
-    orders = logs.orders.join(keys, logs.orders["o_orderkey"] == keys["k"], "left_semi")
-    cust_keys = orders.select(F.col("o_custkey").alias("ck")).distinct()
-    customers = logs.customers.join(cust_keys, logs.customers["c_custkey"] == cust_keys["ck"], "left_semi")
-    fresh = shipping_priority_as_of(ChangeLogs(customers, orders, lines), params, as_of=s2)
-
-    stored = spark.read.parquet(f"{path}/rows")
-    keyed = keys.select(F.col("k").alias("l_orderkey"), _bucket(["k"], buckets).alias("bucket"))
-    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]  # at most `buckets` values
-    kept = stored.where(F.col("bucket").isin(touched)).join(keyed, ["l_orderkey", "bucket"], "left_anti")
-    # One key-less placeholder row per touched bucket, so a bucket whose groups all
-    # vanished is still rewritten by the dynamic overwrite; readers skip it.
-    placeholders = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-        *[F.lit(None).cast(t).alias(c) for c, t in stored.drop("bucket").dtypes], "bucket"
-    )
-    merged = kept.unionByName(fresh.select("*", _bucket(["l_orderkey"], buckets).alias("bucket")))
-    merged = reliable_checkpoint(merged.unionByName(placeholders).repartition("bucket"))
-    if touched:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            f"{path}/rows"
-        )
-    spark.createDataFrame([(s2,)], "commit bigint").write.mode("overwrite").parquet(f"{path}/_commit")
-    return read_view(spark, path)
-
-
-def read_view(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/rows").where(F.col("l_orderkey").isNotNull()).select(*GROUP_KEY, "revenue")

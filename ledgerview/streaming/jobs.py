@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.history import order_report_json
 from ledgerview.operators.joins import ViewParams
 from ledgerview.operators.running import running_totals
-from ledgerview.plans.maintained import SHOWS, MaintainedView
+from ledgerview.plans.maintained import COMPACT_EVERY, SHOWS, MaintainedView
 from ledgerview.plans.ranges import AppendedRanges
-from ledgerview.plans.returned_items import ReturnedItems
+from ledgerview.plans.returned_items import SHOWN, ReturnedItems
 from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary, stored_buckets
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
@@ -177,22 +180,54 @@ def result_text_by_arrival(
     return spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/lines").drop("upto")
 
 
-def returned_items_view(
-    spark: SparkSession, logs: dict[str, DataFrame], nation: DataFrame, root: str, quarter: str = "1993-10-01", every: str | None = None
-) -> ReturnedItems:
-    """Keep the returned-item report current from the three logs, read as one stream.
+def follow_logs(root: str, logs: dict[str, DataFrame], apply: Callable[[int, dict[str, DataFrame]], None], every: str | None) -> None:
+    """Read several logs as one stream and hand each micro-batch to ``apply``, with its number and a frame per log.
 
     ``every`` says how often to look for new files; then the query runs until it is
     stopped. Without it, everything available is applied, and the next call goes on there.
     """
-    report = ReturnedItems(spark, f"{root.rstrip('/')}/report", nation, quarter)
-    marked = [logs[name].withColumn("log", F.lit(name)) for name in LOG_NAMES]
-    events = marked[0].unionByName(marked[1], allowMissingColumns=True).unionByName(marked[2], allowMissingColumns=True)
+    marked = [log.withColumn("log", F.lit(name)) for name, log in logs.items()]
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        report.apply(batch_id, *[batch.where(F.col("log") == name) for name in LOG_NAMES])
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read once, not once per log
+        apply(batch_id, {name: batch.where(F.col("log") == name).select(*log.columns) for name, log in logs.items()})
+        batch.unpersist()
 
-    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
-    query = writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
-    run_to_end(query)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    run_to_end(events.writeStream.foreachBatch(split).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
+
+
+def maintained_view(
+    spark: SparkSession, logs: dict[str, DataFrame], root: str, params: ViewParams = ViewParams(), every: str | None = None
+) -> MaintainedView:
+    """Keep the shipping-priority view current from the three logs, whose events may come in any order and split.
+
+    Each micro-batch looks up and writes only rows that its events can affect; changed
+    groups go to an update sink keyed by group, emptied ones with no lines and revenue 0.
+    """
+    root = root.rstrip("/")
+    view = MaintainedView(spark, f"{root}/view", params)
+    filters = {"cust_log": params.customer_filter(), "order_log": params.order_filter(), "line_log": params.line_filter()}
+    rank, now = F.struct("seq", "event_id").alias("rank"), F.lit(0).cast("bigint").alias("at")
+    events = {name: logs[name].where(filters[name]).select(*IDENTITY_OF_LOG[name], rank, now, is_insert().alias("is_insert")) for name in LOG_NAMES}
+
+    def apply(batch_id: int, batch: dict[str, DataFrame]) -> None:
+        view.apply(batch_id, {SNAPSHOT_OF_LOG[name]: frame for name, frame in batch.items()}, one_time=True)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            view.compact(batch_id)
+
+    follow_logs(root, events, apply, every)
+    return view
+
+
+def returned_items_view(
+    spark: SparkSession, logs: dict[str, DataFrame], nation: DataFrame, root: str, quarter: str = "1993-10-01", every: str | None = None
+) -> ReturnedItems:
+    """Keep the returned-item report current from the three logs (``every``: see ``follow_logs``)."""
+    root = root.rstrip("/")
+    report = ReturnedItems(spark, f"{root}/report", nation, quarter)
+    needed = {"cust_log": SHOWN, "order_log": (), "line_log": ("l_returnflag",)}
+    events = {name: logs[name].select(*IDENTITY_OF_LOG[name], "seq", "event_id", "op", *needed[name]) for name in LOG_NAMES}
+    follow_logs(root, events, lambda batch_id, batch: report.apply(batch_id, *batch.values()), every)
     return report

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerview import jobs
 from ledgerview.operators.changelog import current_rows
 from ledgerview.plans import snapshots
+from ledgerview.plans.maintained import MaintainedView
 from ledgerview.plans.shipping_priority import shipping_priority_as_of
 from ledgerview.session import work_dir
 from ledgerview.sources.tables import (
@@ -33,17 +34,16 @@ def test_merges_resume_and_match_folds(spark, sf001):
 def test_incremental_refresh_is_repeatable(spark, sf001):
     logs = read_change_logs(spark, sf001)
     lo, mid, hi = jobs.commit_bounds(logs)
-    path = work_dir(spark, "refresh-test")
-    snapshots.store_view(shipping_priority_as_of(logs, as_of=mid), path, mid)
-    refreshed = rows(snapshots.incremental_refresh(spark, logs, path, mid, hi))
+    view = MaintainedView(spark, work_dir(spark, "refresh-test"))
+    assert rows(view.refresh(logs, lo - 1, mid)) == rows(shipping_priority_as_of(logs, as_of=mid))
+    refreshed = rows(view.refresh(logs, mid, hi))
     assert refreshed == rows(shipping_priority_as_of(logs, as_of=hi))
-    snapshots.store_view(shipping_priority_as_of(logs, as_of=mid), path, mid)
-    again = rows(snapshots.incremental_refresh(spark, logs, path, mid, hi))
+    again = rows(view.refresh(logs, mid, hi))
     assert again == refreshed
 
 
-def test_refresh_drops_a_bucket_whose_groups_all_vanish(spark):
-    """The only group of its bucket disappears between the two commits."""
+def test_refresh_drops_the_last_group(spark):
+    """The only group disappears between the two commits."""
     from helpers import D, build_logs, day
 
     events = [
@@ -53,10 +53,9 @@ def test_refresh_drops_a_bucket_whose_groups_all_vanish(spark):
         (4, "DELETE", "o", (10, 1, day("1995-03-01"), 0)),
     ]
     logs = build_logs(spark, events)
-    path = work_dir(spark, "refresh-empty")
-    snapshots.store_view(shipping_priority_as_of(logs, as_of=3), path, 3)
-    assert snapshots.read_view(spark, path).count() == 1
-    assert snapshots.incremental_refresh(spark, logs, path, 3, 4).count() == 0
+    view = MaintainedView(spark, work_dir(spark, "refresh-empty"))
+    assert view.refresh(logs, 0, 3).count() == 1
+    assert view.refresh(logs, 3, 4).count() == 0
 
 
 def test_snapshots_resumed_after_growth_keep_their_buckets(spark, sf001):
