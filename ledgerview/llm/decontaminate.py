@@ -34,6 +34,8 @@ from ledgerview.llm.texts import NORMAL_BYTES, normal_words, utf8_values
 from ledgerview.session import reliable_checkpoint
 
 WINDOW = 10
+#: An item of fewer words is found, but not cut out of texts: it may be an everyday phrase.
+SHORTEST_CUT = 8
 MAX_WORDS = 500_000
 
 _WORD = re.compile(rb"[^ ]+")
@@ -146,14 +148,15 @@ class ItemAutomaton:
             state = self.link[state]
 
 
-def item_automata(items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> list[Broadcast[bytes]]:
-    """Pickled automata over all items (``item_id``, ``text``), each over a group of about ``max_words`` words."""
+def item_automata(items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS, shortest: int = 1) -> list[Broadcast[bytes]]:
+    """Pickled automata over the items (``item_id``, ``text``) of at least ``shortest`` words, each over a group of about ``max_words`` words."""
     rows = items.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // (6 * max_words)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = [(i, t) for b in batches for i, t in zip(b.column("item_id").to_pylist(), utf8_values(b))]
+        group = [(i, t) for i, t in group if len(normal_words(t)) >= shortest]
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemAutomaton.build(group, window))], pa.binary())], ["automaton"])
 
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))).repartition(groups, "part")
@@ -261,8 +264,13 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def remove_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS) -> DataFrame:
-    """The documents with every contaminated span cut out of ``text``; all other columns and rows stay as they are."""
+def remove_contamination(
+    documents: DataFrame, items: DataFrame, window: int = WINDOW, max_words: int = MAX_WORDS, shortest: int = SHORTEST_CUT
+) -> DataFrame:
+    """The documents with every contaminated span cut out of ``text``; all other columns and rows stay as they are.
+
+    Items of fewer than ``shortest`` words are left in.
+    """
     position, order = documents.columns.index("text"), documents.columns
 
     def finish(batch: pa.RecordBatch, spans: list[list[tuple[int, int]]], _: list[list[str]]) -> pa.RecordBatch:
@@ -274,4 +282,4 @@ def remove_contamination(documents: DataFrame, items: DataFrame, window: int = W
         columns[position] = pa.array(texts, batch.schema.field(position).type)
         return pa.RecordBatch.from_arrays(columns, order)
 
-    return _scan(documents, item_automata(items, window, max_words), finish, documents.schema)
+    return _scan(documents, item_automata(items, window, max_words, shortest), finish, documents.schema)

@@ -197,7 +197,7 @@ def test_contaminated_passages(spark, max_words):
     found = decontaminate.find_contamination(docs, benchmark, max_words=max_words)
     got = _sorted((r.doc_id, r.n_words, sum(s.end - s.start for s in r.hit_spans), r.items) for r in found.collect())
     assert got == _sorted((i, n, hit, sorted(set(names))) for i, t in rows for n, hit, names in [plain.benchmark_hits(t, items)])
-    clean = {r.doc_id: r.text for r in decontaminate.remove_contamination(docs, benchmark, max_words=max_words).collect()}
+    clean = {r.doc_id: r.text for r in decontaminate.remove_contamination(docs, benchmark, max_words=max_words, shortest=1).collect()}
     assert clean[62] == "x  x" and clean[61] is None
 
 
@@ -212,6 +212,14 @@ def test_overlapping_items_are_cut_whole(spark, max_words):
     assert decontaminate.remove_contamination(docs, benchmark.where("false")).collect() == docs.collect()
 
 
+def test_short_items_stay_in_texts(spark):
+    """Made-up items: a name that clean texts hold too, and a question of eight words."""
+    texts = ["Paris is the capital of France and Paris is large.", "Q: which town is the capital of France? Yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "Which town is the capital of France? Yes!")], "item_id bigint, text string")
+    assert [r.text for r in decontaminate.remove_contamination(docs, benchmark).orderBy("doc_id").collect()] == [texts[0], "Q: "]
+
+
 def test_automata_are_built_by_tasks(spark, monkeypatch):
     """The driver's own process can't build one here; the workers' can."""
     monkeypatch.setattr(decontaminate.ItemAutomaton, "build", None)
