@@ -125,10 +125,10 @@ class StoredRows:
 
 
 def read_if_any(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None if there is none yet."""
+    """The table at ``path``, or None if there is none yet, or only what a first write left that was stopped."""
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None

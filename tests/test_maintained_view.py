@@ -13,6 +13,7 @@ from ledgerview.operators.changelog import is_insert
 from ledgerview.plans.bounded_lateness import BoundedView, bounded_view
 from ledgerview.plans.maintained import MaintainedView
 from ledgerview.plans.shipping_priority import shipping_priority_as_of
+from ledgerview.plans.snapshots import stored_buckets
 from ledgerview.plans.stored_rows import StoredRows
 from ledgerview.session import work_dir
 from ledgerview.sources.tables import LOG_NAMES, ChangeLogs, read_change_logs
@@ -100,6 +101,17 @@ def test_stored_rows_split_their_buckets_as_they_grow(spark):
     assert rows(table.now()) == rows(made(0, 90).drop("id"))
 
 
+def test_first_write_that_was_stopped_is_no_obstacle(spark, tmp_path):
+    """A write that never finished leaves a folder without a table."""
+    for name in ("rows/changes/version=1", "buckets/_buckets"):
+        (tmp_path / name / "_temporary" / "0").mkdir(parents=True)
+    table = StoredRows(spark, str(tmp_path / "rows"), ["id"], "id")
+    assert table.now() is None
+    table.write(1, spark.range(3))
+    assert table.now().count() == 3
+    assert [stored_buckets(spark, str(tmp_path / "buckets"), n) for n in (7, 9)] == [7, 7]
+
+
 @pytest.mark.parametrize("by_arrival", [False, True])
 def test_result_text_is_whole_after_a_stop_and_more_events(spark, monkeypatch, by_arrival):
     """The job stops when its lines are written but not recorded; then the logs grow."""
