@@ -1,15 +1,18 @@
 """Quality filtering by weak supervision.
 
 Each rule looks at one trait of a document and votes that the text is good (1), bad
-(-1), or abstains (0). How far a rule can be trusted is not set by hand: expectation
-maximisation over the votes of the whole corpus estimates how often each rule is right,
-and every document gets the posterior probability that it is good.
+(-1), or abstains (0) between the two ranges. How far a vote can be trusted is not set by
+hand: expectation maximisation over the votes of the whole corpus estimates how often
+each rule votes good on good texts and on bad ones, and every document gets the posterior
+probability that it is good. So a bad vote that no other rule supports is outvoted, and a
+rule that approves of everything carries no weight.
 
 Votes are counted per combination of votes (at most ``3 ** len(RULES)`` rows, whatever
 the corpus), so the estimation itself works on a small table.
 
-Null texts count as texts without words. A text without words fails the base limits.
-An empty corpus leaves the starting estimates in place.
+Only texts within the base limits are learned from. Null texts count as texts without
+words, and a text without words fails the base limits. An empty corpus leaves the starting
+estimates in place. Rows that repeat count as often as they occur.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ MIN_PROBABILITY = 0.5
 
 TRAITS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_upper", "n_letters", "n_marks", "n_closed_lines",
+    "n_lines", "n_upper", "n_letters", "n_marks", "n_closed_lines", "n_plain_words",
 )
 
 
@@ -51,9 +54,12 @@ def text_traits(data: bytes) -> tuple[int, ...]:
         upper + lower,
         text.count("!") + text.count("?"),
         sum(line.rstrip()[-1:] in b".!?:;\"')" for line in lines),
+        sum(map(bytes.isalnum, data.translate(_AS_LETTERS, _PUNCTUATION).split())),
     )
 
 
+#: Plain words are letters and digits alone (all that is outside ASCII counts as one), but for punctuation.
+_AS_LETTERS, _PUNCTUATION = bytes(97 if b >= 128 else b for b in range(256)), b".,;:!?\"'()-"
 _NO_SPACE = dict.fromkeys(map(ord, " \t\n\v\f\r"))
 
 
@@ -85,15 +91,16 @@ def with_traits(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(F.struct(*columns or ["*"]).alias("doc"), traits).select("doc", "traits.*")
 
 
-#: When a rule votes good and when it votes bad; else it abstains. Finding no fault is no vote.
+#: When a rule votes good and when it votes bad; between the two it abstains.
 RULES: dict[str, tuple[str, str]] = {
-    "sentences": ("n_closed_lines >= 0.9 * n_lines and n_symbols <= 0.02 * n_words and n_marks <= 0.1 * n_words", "n_lines >= 3 and n_closed_lines < 0.2 * n_lines"),
-    "symbols": ("false", "n_symbols > 0.1 * n_words"),
-    "repeated_words": ("false", "n_repeat_words > 0.3 * n_words"),
-    "repeated_lines": ("n_lines >= 5 and n_dup_lines = 0 and n_symbols <= 0.02 * n_words", "n_dup_lines >= 3 and n_dup_lines > 0.3 * n_lines"),
-    "capitals": ("false", "n_upper > 0.3 * n_letters"),
-    "marks": ("false", "n_marks > 0.2 * n_words"),
-    "word_length": ("false", "word_chars < 2 * n_words or word_chars > 40 * n_words"),
+    "sentences": ("n_lines >= 3 and n_closed_lines >= 0.9 * n_lines", "n_lines >= 3 and n_closed_lines < 0.5 * n_lines"),
+    "symbols": ("n_symbols <= 0.01 * n_words", "n_symbols > 0.1 * n_words"),
+    "plain_words": ("n_plain_words >= 0.95 * n_words", "n_plain_words < 0.8 * n_words"),
+    "repeated_words": ("n_repeat_words <= 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
+    "repeated_lines": ("n_lines >= 5 and n_dup_lines = 0", "n_lines >= 5 and n_dup_lines > 0.2 * n_lines"),
+    "capitals": ("n_upper between 0.005 * n_letters and 0.1 * n_letters and n_letters > 0", "n_upper > 0.3 * n_letters"),
+    "marks": ("n_marks <= 0.05 * n_words", "n_marks > 0.2 * n_words"),
+    "word_length": ("word_chars between 4 * n_words and 7 * n_words", "word_chars < 2 * n_words or word_chars > 12 * n_words"),
 }
 
 
@@ -103,43 +110,54 @@ def vote(name: str) -> Column:
     return F.when(F.col("n_words") == 0, 0).when(good, 1).when(bad, -1).otherwise(0)
 
 
+def base_failed() -> Column:
+    """Too short, or mostly repeated."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 @dataclass(frozen=True)
 class VoteModel:
-    """How much a vote of each rule moves the log-odds of a document being good, which are even without votes."""
+    """The log-odds of a document being good: without votes, and what a good and a bad vote of each rule add."""
 
-    weights: dict[str, float]
+    start: float
+    weights: dict[str, tuple[float, float]]
 
     def probability(self) -> Column:
         """The posterior probability that a document with traits is good."""
-        total = F.lit(0.0)
-        for name, weight in self.weights.items():
-            total = total + weight * vote(name)
+        total = F.lit(self.start)
+        for name, (good, bad) in self.weights.items():
+            total = total + F.when(vote(name) > 0, good).when(vote(name) < 0, bad).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
 
-#: A rule starts with this accuracy, as if it had been right so often in so many votes.
-_START, _START_VOTES = 0.8, 10
+#: Before any vote is seen: the share of good texts, and how often a rule votes good on good and on bad texts.
+#: These count as if they had been found in so many votes.
+_GOOD_SHARE, _VOTES_GOOD, _START_VOTES = 0.9, (0.8, 0.2), 10
 
 
 def fit_votes(traits: DataFrame, rounds: int = 200) -> VoteModel:
-    """Estimate, without labels, how often each rule's votes are right."""
+    """Estimate, without labels, how often each rule votes good on good texts and on bad ones."""
     names = list(RULES)
-    counted = traits.groupBy(*[vote(n).alias(f"vote_{i}") for i, n in enumerate(names)]).count().collect()
+    counted = traits.where(~base_failed()).groupBy(*[vote(n).alias(f"vote_{i}") for i, n in enumerate(names)]).count().collect()
     votes = np.array([r[:-1] for r in counted], float).reshape(-1, len(names))
-    weight = np.array([r[-1] for r in counted], float)
-    odds = lambda p: np.log(p / (1 - p))
-    weights = np.full(len(names), odds(_START))
-    for _ in range(rounds):
-        good = 1 / (1 + np.exp(-(votes @ weights)))
-        right = np.where(votes > 0, good[:, None], np.where(votes < 0, 1 - good[:, None], 0))
-        accuracy = (weight @ right + _START * _START_VOTES) / (weight @ np.abs(votes) + _START_VOTES)
-        weights = odds(np.clip(accuracy, 0.5, 0.99))
-    return VoteModel(dict(zip(names, map(float, weights))))
+    return VoteModel(*_estimate(votes, np.array([r[-1] for r in counted], float), names, rounds))
 
 
-def base_failed() -> Column:
-    """Too short, or mostly repeated."""
-    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+def _estimate(votes: np.ndarray, weight: np.ndarray, names: list[str], rounds: int) -> tuple[float, dict[str, tuple[float, float]]]:
+    up, down = votes > 0, votes < 0
+    # The first guess: a bad vote speaks against a text the more, the fewer texts get it.
+    rarity = np.log(np.maximum(weight @ down, 1) / max(weight.sum(), 1))
+    good = 1 / (1 + np.exp(-(np.log(_GOOD_SHARE / (1 - _GOOD_SHARE)) + down @ rarity)))
+    for _ in range(rounds):
+        share = (weight @ good + _GOOD_SHARE * _START_VOTES) / (weight.sum() + _START_VOTES)
+        start = float(np.log(share / (1 - share)))
+        on_good, on_bad = (
+            np.clip(((weight * held) @ up + first * _START_VOTES) / ((weight * held) @ (up | down) + _START_VOTES), 0.01, 0.99)
+            for held, first in zip((good, 1 - good), _VOTES_GOOD)
+        )
+        for_good, for_bad = np.log(on_good / on_bad), np.log((1 - on_good) / (1 - on_bad))
+        good = 1 / (1 + np.exp(-(start + up @ for_good + down @ for_bad)))
+    return start, {n: (float(g), float(b)) for n, g, b in zip(names, for_good, for_bad)}
 
 
 def judge_quality(traits: DataFrame, model: VoteModel | None = None) -> DataFrame:

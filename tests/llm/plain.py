@@ -46,6 +46,30 @@ def quality_counts(text: str | None) -> tuple[int, ...]:
     return (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
 
 
+def vote_posteriors(votes: list[tuple[int, ...]], rounds: int = 200) -> list[float]:
+    """The probability of each text being good, by expectation maximisation over two kinds of texts, one text at a time."""
+    bad = [sum(v[n] == -1 for v in votes) / len(votes) for n in range(len(votes[0]))]
+    odds = [9 * math.prod(b for b, vote in zip(bad, v) if vote == -1) for v in votes]
+    good = [o / (1 + o) for o in odds]
+    for _ in range(rounds):
+        share = (sum(good) + 9) / (len(good) + 10)
+        rates = []
+        for n in range(len(votes[0])):
+            for held, first in ((good, 8), ([1 - g for g in good], 2)):
+                up = sum(g for g, v in zip(held, votes) if v[n] == 1)
+                down = sum(g for g, v in zip(held, votes) if v[n] == -1)
+                rates.append(min(0.99, max(0.01, (up + first) / (up + down + 10))))
+        updated = []
+        for v in votes:
+            a, b = share, 1 - share
+            for n, vote in enumerate(v):
+                a *= {1: rates[2 * n], -1: 1 - rates[2 * n], 0: 1}[vote]
+                b *= {1: rates[2 * n + 1], -1: 1 - rates[2 * n + 1], 0: 1}[vote]
+            updated.append(a / (a + b))
+        good = updated
+    return good
+
+
 def benchmark_hits(text: str | None, items: list[tuple[object, str | None]], window: int = 10) -> tuple[int, int, list[str]]:
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", upper_to_lower(t or ""))
     w, hit, found = split(text), set(), set()

@@ -131,6 +131,22 @@ def test_quality_counts_and_votes(spark, documents, texts):
     assert quality.keep_good(documents.where("false")).columns == documents.columns
 
 
+def test_quality_posterior(spark):
+    """Made-up traits: the posterior equals a plain estimate text by text, and outvotes a bad vote that stands alone."""
+    sound = dict(n_words=100, word_chars=500, n_symbols=0, n_dup_lines=0, n_repeat_words=0, n_lines=10, n_upper=10, n_letters=480, n_marks=1, n_closed_lines=10, n_plain_words=99)
+    kinds = [(300, {}), (40, {"n_symbols": 60, "n_plain_words": 20}), (9, {"n_symbols": 60, "n_plain_words": 85}), (5, {"n_repeat_words": 30}), (4, {"n_words": 3}), (3, {"n_dup_lines": 4, "n_lines": 3})]
+    rows = [sound | odd for n, odd in kinds for _ in range(n)]
+    frame = spark.createDataFrame([tuple(r[t] for t in quality.TRAITS) for r in rows], ", ".join(f"{t} bigint" for t in quality.TRAITS))
+    judged = quality.judge_quality(frame.coalesce(1)).select(*[quality.vote(n).alias(n) for n in quality.RULES], "base_failed", "probability", "kept").collect()
+    votes = [tuple(r)[: len(quality.RULES)] for r in judged if not r.base_failed]
+    for r, expected in zip([r for r in judged if not r.base_failed], plain.vote_posteriors(votes)):
+        assert r.probability == pytest.approx(expected, abs=1e-6)
+    kept = {(r.symbols, r.plain_words, r.repeated_words): r.kept for r in judged if not r.base_failed}
+    assert kept == {(1, 1, 1): True, (-1, -1, 1): False, (-1, 0, 1): False, (1, 1, -1): True}
+    assert not any(r.kept for r in judged if r.base_failed)
+    assert quality.judge_quality(frame.where("false")).count() == 0
+
+
 def test_toxicity_of_held_out_documents(spark):
     """Made-up texts; the rude words stand for any that go with the label."""
     rude = ["clod", "dolt", "oaf"]
