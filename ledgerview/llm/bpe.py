@@ -12,6 +12,11 @@ string of marks, one per byte boundary; a run is merged if it is just two tokens
 that moment. One pass in order of rank gives the merges of a vocabulary that was itself
 built merge by merge, because a token's parts always rank below it.
 
+A long piece is encoded in parts that overlap, so that time grows with its length and not
+with the square. Tokens form the encoding of a text if every two neighbours do so for
+theirs. So two parts may be joined at a token that both have in the same place. Where two
+parts share none, the piece is encoded as a whole.
+
 Bytes are written as the characters U+0000 to U+00FF throughout.
 
 Null and empty texts have no ids and decode to empty bytes. Control strings in a text
@@ -65,7 +70,49 @@ class RankMap:
 def encode_piece(piece: Column, ranks: RankMap) -> Column:
     """The ids of a piece of text (not empty, a plain column) as ``array<int>``."""
     data = F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1")
-    return _let(data, lambda d: _let(_boundaries(d, ranks), lambda marks: _read(d, marks, ranks)))
+
+    def encode(data: Column) -> Column:
+        # In parts, and where that fails with the whole piece as one part.
+        steps = F.array(F.lit(_STEP), F.length(data))
+        none = F.lit(None).cast("array<int>")
+        return F.aggregate(steps, none, lambda ids, step: F.when(ids.isNotNull(), ids).otherwise(_encode_parts(data, step, ranks)))
+
+    return _let(data, encode)
+
+
+#: A part of a long piece begins this many bytes after the one before. Many patterns that repeat fit into it in whole numbers.
+_STEP = 384
+#: The bytes that two neighbouring parts have in common.
+_OVERLAP = 128
+
+
+def _encode_parts(data: Column, step: Column, ranks: RankMap) -> Column:
+    """The ids of the parts, joined; null if two neighbours share no token."""
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.length(data) - _OVERLAP - 1), step)
+    texts = F.transform(starts, lambda at: F.substr(data, at + 1, step + _OVERLAP))
+    parts = F.transform(texts, lambda text: F.struct(text.alias("text"), _boundaries(text, ranks).alias("marks")))
+
+    def first_shared(parts: Column) -> Column:
+        """Where each part takes over from the one before."""
+        return F.transform(parts, lambda part, n: F.when(n == 0, 0).otherwise(_shared_token(F.substr(F.get(parts, n - 1)["marks"], step + 1), part["marks"])))
+
+    def join(parts: Column, cuts: Column) -> Column:
+        def read(part: Column, n: Column) -> Column:
+            first = F.get(cuts, n)
+            size = F.coalesce(F.get(cuts, n + 1) + step, F.length(part["text"])) - first
+            return _read(F.substr(part["text"], first + 1, size), F.substr(part["marks"], first + 1, size + 1), ranks)
+
+        return F.when(F.forall(cuts, lambda cut: cut.isNotNull()), F.flatten(F.transform(parts, read)))
+
+    return _let(parts, lambda parts: _let(first_shared(parts), lambda cuts: join(parts, cuts)))
+
+
+def _shared_token(before: Column, after: Column) -> Column:
+    """The bytes ahead of the first token that stands in the same place by both marks, or null."""
+    end = lambda marks, at: F.instr(F.substr(marks, at + 1), "1")
+    begins = lambda marks, at: F.substr(marks, at, F.lit(1)) == "1"
+    same = lambda at: begins(before, at) & begins(after, at) & (end(before, at) > 0) & (end(before, at) == end(after, at))
+    return F.get(F.filter(F.sequence(F.lit(1), F.lit(_OVERLAP)), same), F.lit(0)) - 1
 
 
 def _let(value: Column, use) -> Column:

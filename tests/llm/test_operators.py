@@ -104,6 +104,18 @@ def test_byte_pairs_match_the_tokenizer_library(documents, texts):
     assert bpe.encode_documents(documents.where("false"), ranks).count() == 0
 
 
+def test_very_long_words(spark):
+    """Made-up words without a break: random letters, repeated patterns, one script of several bytes, and white space."""
+    draw = random.Random(4)
+    letters = "".join(draw.choice("etaoinshrdlu") for _ in range(100_000))
+    rows = [letters, "ab" * 3000 + "c", "a" * 5001, "abcde" * 900, "Ünä" * 700, "走る雲" * 500, " " * 3001 + "x", "".join(_prose(3, 900).split()), "7" * 1500, letters[:513], letters[:512]]
+    ranks = bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = bpe.encode_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"), ranks)
+    for r in found.collect():
+        assert r.ids == library.encode_ordinary(rows[r.doc_id]), r.doc_id
+
+
 def test_url_rules(spark):
     """Made-up addresses, among them ones without host, with odd bytes and with a very long path."""
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/")]
