@@ -278,3 +278,14 @@ def test_replica_audit_finds_damage(spark):
     found = {(r.file, r.offset): r.damage for r in fixity.audit_replica(records, replica).collect()}
     assert found == {(r.file, r.offset): "missing" if r.hurt == 0 else "changed" for r in expected} and found
     assert {r.damage for r in fixity.audit_replica(records.where("false"), records).collect()} == {"extra"}
+
+
+def test_replica_audit_reads_each_level_once(spark):
+    """Made-up records, some at the same offset and one very long, with columns of the operator's own names."""
+    rows = [("a", n << 14, f"r{n}", bytes([n % 251]) * (n % 90), "x", 1) for n in range(4000)] + [("a", 5 << 14, "r5", b"twin", "x", 1), ("b", 0, "long", b"z" * 3_000_000, "x", 1), ("b", 3_000_000, "none", None, "x", 1)]
+    kinds = "file string, offset bigint, record_id string, payload binary, digest string, node int"
+    replica = [r for r in rows if r[3] != b"twin"][:-2] + [("b", 0, "long", b"z" * 2_999_999 + b"y", "x", 1), rows[-1]]
+    audit = fixity.audit_replica(spark.createDataFrame(rows, kinds), spark.createDataFrame(replica, kinds))
+    assert _sorted(tuple(r) for r in audit.collect()) == [("a", 5 << 14, "changed", 9, 5), ("b", 0, "changed", 3_000_000, 3_000_000)]
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") <= 5 and "sha2" not in plan
