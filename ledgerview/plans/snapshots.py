@@ -10,6 +10,11 @@ the size of the change, not of the table.
 Merging is a fold: the touched buckets' rows and the new events go through the
 same ``max_by`` on ``(seq, event_id)``. Folding events that were already applied
 changes nothing, so a replayed batch leaves the table as it was.
+
+When buckets have grown too large, their number is multiplied. The rows that now belong
+elsewhere are first written to the new buckets, and then the new number is stored. A row
+counts only in the bucket that the stored number gives it, so the table reads the same
+before, during and after a split, and the old copies go with the next merge of their bucket.
 """
 
 from __future__ import annotations
@@ -43,19 +48,24 @@ def buckets_for(rows: int) -> int:
 
 
 def stored_buckets(spark: SparkSession, path: str, proposed: int) -> int:
-    """The bucket count a table or stream was begun with, or ``proposed``, which is then stored.
+    """The bucket count of a table or stream, or ``proposed``, which is then stored.
 
-    Rows find their earlier versions by bucket, so the count must stay the same
-    however much the data grows.
+    Rows find their earlier versions by bucket, so a count that data growth suggests
+    can't replace the stored one; only a split of the table does.
     """
     layout = f"{path.rstrip('/')}/_buckets"
     stored = read_if_exists(spark, layout)
     if stored is not None:
-        return stored.first().buckets
+        return stored.agg(F.max("buckets")).first()[0]
     spark.createDataFrame([(proposed,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(layout)
     return proposed
 
 
+def _store_more_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Counts only grow, and the largest holds; so none is ever missing while another is written."""
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_buckets")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -74,10 +84,12 @@ def merge_events(
     identity: Sequence[str],
     attributes: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
     """Merge change events into the snapshot table at ``path`` on row identity.
 
-    ``buckets`` counts for a new table; an existing one keeps its own number.
+    ``buckets`` counts for a new table; an existing one has its own number. It grows when
+    the buckets of a merge hold more than twice ``rows_per_bucket`` on average.
     """
     buckets = stored_buckets(spark, path, buckets)
     incoming = events.select(
@@ -91,7 +103,7 @@ def merge_events(
     existing = read_if_exists(spark, path)
     rows = incoming
     if existing is not None:
-        rows = existing.where(F.col("bucket").isin(touched)).select(*incoming.columns).unionByName(incoming)
+        rows = existing.where(F.col("bucket").isin(touched) & (F.col("bucket") == _bucket(identity, buckets))).select(*incoming.columns).unionByName(incoming)
     last = F.max_by(
         F.struct(*attributes, "seq", "event_id", "present"), F.struct("seq", "event_id")
     ).alias("last")
@@ -102,11 +114,29 @@ def merge_events(
     merged.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_BUCKET).partitionBy(
         "bucket"
     ).parquet(path)
+    wanted = merged.count() / len(touched) / rows_per_bucket
+    if wanted > 2 and buckets < MAX_BUCKETS:
+        _split_buckets(spark, path, identity, buckets, min(-(-MAX_BUCKETS // buckets), 2 ** int(wanted).bit_length()))
+
+
+def _split_buckets(spark: SparkSession, path: str, identity: Sequence[str], buckets: int, parts: int) -> None:
+    """Deal each bucket's rows over ``parts`` buckets, of which it is the first."""
+    more = buckets * parts
+    moved = table_rows(spark, path, identity).withColumn("bucket", _bucket(identity, more)).where(F.col("bucket") >= buckets)
+    moved = reliable_checkpoint(moved.repartition("bucket"))
+    moved.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    _store_more_buckets(spark, path, more)
+
+
+def table_rows(spark: SparkSession, path: str, identity: Sequence[str]) -> DataFrame:
+    """All rows of a snapshot table, tombstones among them."""
+    buckets = stored_buckets(spark, path, DEFAULT_BUCKETS)
+    return spark.read.parquet(path).where(F.col("bucket") == _bucket(identity, buckets))
 
 
 def snapshot_rows(spark: SparkSession, path: str, identity: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The current rows held by a snapshot table (tombstones left out)."""
-    return spark.read.parquet(path).where("present").select(*identity, *attributes, "seq")
+    return table_rows(spark, path, identity).where("present").select(*identity, *attributes, "seq")
 
 
 def merge_changes_into_snapshots(
@@ -148,7 +178,7 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
     """``snapshot, live_rows, last_seq`` for the three snapshot tables under ``root``."""
     parts = []
     for name in LOG_NAMES:
-        table = spark.read.parquet(f"{root.rstrip('/')}/{SNAPSHOT_OF_LOG[name]}")
+        table = table_rows(spark, f"{root.rstrip('/')}/{SNAPSHOT_OF_LOG[name]}", IDENTITY_OF_LOG[name])
         parts.append(
             table.groupBy().agg(
                 F.count(F.when(F.col("present"), 1)).alias("live_rows"), F.max("seq").alias("last_seq")

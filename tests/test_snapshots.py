@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerview import jobs
@@ -76,6 +77,36 @@ def test_snapshots_resumed_after_growth_keep_their_buckets(spark, sf001):
         assert files <= 16
 
 
+def test_buckets_split_as_a_table_grows(spark, monkeypatch):
+    """A table grows a hundredfold; one split is stopped before its new bucket count is stored."""
+    path, identity, attributes = work_dir(spark, "snapshot-split"), ["id"], ["name"]
+
+    def events(first, last, seq, op="INSERT"):
+        return spark.range(first, last).select("id", F.concat(F.lit(f"{seq}-"), "id").alias("name"), F.lit(seq).alias("seq"), F.col("id").alias("event_id"), F.lit(op).alias("op"))
+
+    def merge(log):
+        snapshots.merge_events(spark, path, log, identity, attributes, buckets=2, rows_per_bucket=20)
+
+    merge(events(0, 40, 1))
+    assert snapshots.stored_buckets(spark, path, 9) == 2
+
+    def stop(*_):
+        raise InterruptedError
+
+    applied = events(0, 40, 1).unionByName(events(20, 400, 2))
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "_store_more_buckets", stop)
+        with pytest.raises(InterruptedError):
+            merge(events(20, 400, 2))
+    assert snapshots.stored_buckets(spark, path, 9) == 2
+    assert rows(snapshots.snapshot_rows(spark, path, identity, attributes)) == rows(current_rows(applied, identity, attributes))
+    for change in (events(20, 400, 2), events(300, 4000, 3), events(0, 50, 4, "DELETE")):
+        merge(change)
+        applied = applied.unionByName(change)
+        assert rows(snapshots.snapshot_rows(spark, path, identity, attributes)) == rows(current_rows(applied.distinct(), identity, attributes))
+    assert snapshots.stored_buckets(spark, path, 9) >= 100
+
+
 def test_compacted_log_is_spread_over_tasks(spark, sf001):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test table is small
     try:
