@@ -12,7 +12,8 @@ the corpus), so the estimation itself works on a small table.
 
 Only texts within the base limits are learned from. Null texts count as texts without
 words, and a text without words fails the base limits. An empty corpus leaves the starting
-estimates in place. Rows that repeat count as often as they occur.
+estimates in place. Rows that repeat count as often as they occur. A few bad texts among some
+dozens are too few to learn from, and may stay.
 """
 
 from __future__ import annotations
