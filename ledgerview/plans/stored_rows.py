@@ -45,6 +45,10 @@ class StoredRows:
         if base is not None and base.upto == version:
             self.compact(version)
 
+    def written(self, version: int) -> DataFrame:
+        """The rows that ``version`` stored."""
+        return self.spark.read.parquet(f"{self.path}/changes/version={version}")
+
     def before(self, version: int, wanted: DataFrame | None = None) -> DataFrame | None:
         """The rows as they stood before ``version``; None if there was no version yet.
 

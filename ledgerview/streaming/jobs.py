@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ from ledgerview.plans.returned_items import SHOWN, ReturnedItems
 from ledgerview.plans.snapshots import DEFAULT_BUCKETS, merge_events, snapshot_summary, stored_buckets
 from ledgerview.sources.tables import ATTRIBUTES_OF_LOG, GROUP_KEY, IDENTITY_OF_LOG, LOG_NAMES, SNAPSHOT_OF_LOG, ChangeLogs
 from ledgerview.streaming import state as st
-from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, run_to_end, latest_per_key, stateful_by_identity
+from ledgerview.streaming.pipeline import DEFAULT_STATE_BUCKETS, follow_logs, run_to_end, latest_per_key, stateful_by_identity
 
 
 def _append(frame: DataFrame, path: str, checkpoint: str) -> None:
@@ -180,24 +177,6 @@ def result_text_by_arrival(
     return spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{root}/lines").drop("upto")
 
 
-def follow_logs(root: str, logs: dict[str, DataFrame], apply: Callable[[int, dict[str, DataFrame]], None], every: str | None) -> None:
-    """Read several logs as one stream and hand each micro-batch to ``apply``, with its number and a frame per log.
-
-    ``every`` says how often to look for new files; then the query runs until it is
-    stopped. Without it, everything available is applied, and the next call goes on there.
-    """
-    marked = [log.withColumn("log", F.lit(name)) for name, log in logs.items()]
-    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read once, not once per log
-        apply(batch_id, {name: batch.where(F.col("log") == name).select(*log.columns) for name, log in logs.items()})
-        batch.unpersist()
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    run_to_end(events.writeStream.foreachBatch(split).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
-
-
 def maintained_view(
     spark: SparkSession, logs: dict[str, DataFrame], root: str, params: ViewParams = ViewParams(), every: str | None = None
 ) -> MaintainedView:

@@ -1,61 +1,54 @@
 """The shipping-priority view as Structured Streaming queries.
 
-Three stages, each a streaming query with its own checkpoint, chained through
-append-only parquet tables (file sinks are exactly-once via their commit log):
-
-1. **periods** (one query per input): events are filtered on identity columns
-   (segment, dates) and grouped by row identity in ``applyInPandasWithState``;
-   the state keeps the identity's distinct events and the query appends every
-   change of its validity periods ``[valid_from, valid_to)``: ``w = +1`` for a new
-   period, ``-1`` for one a late event reshaped. Out-of-order, repeated and
-   redelivered events are absorbed here. (Text feeds have no order across feeds,
-   so their stage emits presence flips instead of periods.)
-2. **line deltas**: the three period streams are inner-joined on the foreign
-   keys, keeping combinations whose periods intersect, with no watermark (the
-   state store keeps every row, so children wait for late parents
-   indefinitely); ``w`` is the product of the weights. A stream-stream join emits
-   every matching combination exactly once, so the weights of each pair period
-   sum to 1 exactly when it is a period of the full history. Each pair period is
-   appended as an entry row at ``valid_from`` and, when closed, an exit row with
-   the opposite weight at ``valid_to``.
-3. **totals**: the delta table is read as a stream into
+Two queries, each with its own checkpoint, chained through an append-only table:
+
+1. **line deltas**: the three inputs are read as one stream. Every micro-batch is
+   filtered on identity columns (segment, dates) and handed to ``JoinedPeriods``, which
+   stores its events and appends every change of the periods in which a line, its order
+   and its customer are all current. Out-of-order, repeated and redelivered events are
+   absorbed there, and children wait for late parents indefinitely. A period is appended
+   as an entry row at its start and, when closed, an exit row with the opposite weight
+   at its end. (Text feeds have no order across feeds, so only the last event of each
+   row counts there.)
+2. **totals**: the delta table is read as a stream into
    ``groupBy(group).agg(sum(w * revenue), sum(w), sum(entry w))`` in update mode;
    every micro-batch writes its changed groups into an upsert sink partitioned by
    batch id (overwritten when a batch is replayed). A group whose line count
    drops to 0 is written as a tombstone; one whose periods were all retracted
    is marked as never seen.
 
-The upsert sink is a log of group states; its live state is the latest row per
-group. Spark rejects a stream-stream join followed by an aggregation in one
-query, and allows one ``applyInPandasWithState`` per query, hence the stages.
+The upsert sink is a log of group states; its live state is the latest row per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from ledgerview.functions.money import TOTAL_REVENUE_TYPE, line_revenue, total
+from ledgerview.functions.money import TOTAL_REVENUE_TYPE, total
 from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.joins import PAIR_COLUMNS, ViewParams
 from ledgerview.operators.profile import approx_heavy_hitters
+from ledgerview.plans.joined_periods import JoinedPeriods
+from ledgerview.plans.maintained import COMPACT_EVERY
 from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTITY, ORDER_IDENTITY
 from ledgerview.streaming import state as st
 
 
-def log_order() -> tuple[Column, Column, Column, Column]:
-    """Event order of change logs: ``seq``, then ``event_id``; events are named by ``event_id``."""
-    return F.lit(""), F.col("seq"), F.col("event_id"), F.col("event_id")
+def log_order() -> tuple[Column, Column]:
+    """Time and name of a change log's events: ``seq``; within it they apply in ``event_id`` order."""
+    return F.col("seq"), F.col("event_id")
 
 
-def feed_order() -> tuple[Column, Column, Column, Column]:
-    """Event order of text feeds: ``file_name``, then ``line_no``."""
-    return F.col("file_name"), F.col("line_no"), F.lit(0).cast("bigint"), F.col("line_no")
+def feed_order() -> tuple[Column, Column]:
+    """Text feeds share no time; their events apply in the order of ``file_name``, then ``line_no``."""
+    return F.lit(0).cast("bigint"), F.struct("file_name", "line_no")
 
 
 DEFAULT_STATE_BUCKETS = 1024
@@ -75,11 +68,11 @@ def _bucket(identity: tuple[str, ...], buckets: int) -> Column:
 class StreamSettings:
     """Layout of a streaming view's state, fixed at its first run and reused on restarts.
 
-    ``buckets``: groups of row identities in the stateful stage. ``hot_orders`` /
+    ``buckets``: groups of row identities in stateful stages. ``hot_orders`` /
     ``hot_customers``: keys holding a large share of the rows (a bounded list);
-    in the stream-stream joins their rows on the large side are spread over
-    ``salts`` sub-keys and their rows on the small side are copied to every
-    sub-key, so no single state partition holds a hot key.
+    in the joins their rows on the large side are spread over ``salts`` sub-keys
+    and their rows on the small side are copied to every sub-key, so no single
+    task joins a hot key.
     """
 
     buckets: int = DEFAULT_STATE_BUCKETS
@@ -103,21 +96,6 @@ def persisted_settings(spark: SparkSession, root: str, proposed: StreamSettings)
         return proposed
 
 
-def _spread(key: str, hot: tuple[int, ...], salts: int, cols: list[str]) -> Column:
-    """Sub-key of a row on the large side: hot keys spread by a hash of the row, others 0."""
-    if not hot:
-        return F.lit(0)
-    return F.when(F.col(key).isin(list(hot)), F.pmod(F.xxhash64(*cols), F.lit(salts))).otherwise(F.lit(0))
-
-
-def _copies(key: str, hot: tuple[int, ...], salts: int) -> Column:
-    """Sub-keys of a row on the small side: every sub-key for hot keys, else 0."""
-    if not hot:
-        return F.lit(0)
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    return F.explode(F.when(F.col(key).isin(list(hot)), every).otherwise(F.array(F.lit(0))))
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` as a stream (a single file or a folder of parts)."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -129,26 +107,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def _with_order(events: DataFrame, order) -> DataFrame:
-    ord_s, ord_n, ord_m, event_id = order()
-    return events.select(
-        "*",
-        ord_s.cast("string").alias("ord_s"),
-        ord_n.cast("bigint").alias("ord_n"),
-        ord_m.cast("bigint").alias("ord_m"),
-        event_id.cast("bigint").alias("_event"),
-        is_insert().alias("is_insert"),
-    )
-
-
 def stateful_by_identity(
-    events: DataFrame, identity: tuple[str, ...], step, out_schema: str, out_columns: list[str],
-    buckets: int, order=log_order, ident: Column | None = None,
+    events: DataFrame, identity: tuple[str, ...], step, out_schema: str, out_columns: list[str], buckets: int, ident: Column | None = None
 ) -> DataFrame:
     """Run a per-identity state step over a stream, grouped by hash bucket of the identity."""
-    ordered = _with_order(events, order).select(
-        *identity, "ord_s", "ord_n", "ord_m", F.col("_event").alias("event_id"), "is_insert",
-        *([ident.alias("ident")] if ident is not None else []), _bucket(identity, buckets),
+    ordered = events.select(
+        *identity, F.lit("").alias("ord_s"), F.col("seq").alias("ord_n"), F.col("event_id").alias("ord_m"), "event_id",
+        is_insert().alias("is_insert"), *([ident.alias("ident")] if ident is not None else []), _bucket(identity, buckets),
     )
     fn = st.by_identity(identity, step, out_columns, with_ident=ident is not None)
     return ordered.groupBy("bucket").applyInPandasWithState(
@@ -156,36 +121,18 @@ def stateful_by_identity(
     )
 
 
-def _identity_schema(events: DataFrame, identity: tuple[str, ...]) -> str:
-    return ", ".join(f"{c} {t}" for c, t in events.select(*identity).dtypes)
-
-
-def period_changes(events: DataFrame, identity: tuple[str, ...], buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """Streaming changes (``identity..., valid_from, valid_to, w``) of the identities' validity periods."""
-    schema = _identity_schema(events, identity) + ", valid_from bigint, valid_to bigint, w int"
-    columns = [*identity, "valid_from", "valid_to", "w"]
-    return stateful_by_identity(events, identity, st.period_step, schema, columns, buckets)
-
-
-def presence_changes(
-    events: DataFrame, identity: tuple[str, ...], order=log_order, buckets: int = DEFAULT_STATE_BUCKETS
-) -> DataFrame:
-    """Streaming presence flips (``identity..., w``) of the row identities in ``events``."""
-    schema = _identity_schema(events, identity) + ", w int"
-    return stateful_by_identity(events, identity, st.presence_step, schema, [*identity, "w"], buckets, order)
-
-
 @dataclass(frozen=True)
 class StreamLayout:
-    """Folders of one streaming view: checkpoints, stage-one tables, delta table, sink."""
+    """Folders of one streaming view: checkpoints, stored events, delta table, sink."""
 
     root: str
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def stage_one(self, name: str) -> str:
-        return f"{self.root}/stage1/{name}"
+    @property
+    def events(self) -> str:
+        return f"{self.root}/events"
 
     @property
     def deltas(self) -> str:
@@ -203,125 +150,48 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def start_stage_one(
-    events: DataFrame, identity: tuple[str, ...], path: str, checkpoint: str, order=log_order,
-    buckets: int = DEFAULT_STATE_BUCKETS,
-):
-    """Start stage 1 for one input: append period changes (logs) or presence flips (feeds) to ``path``."""
-    if order is log_order:
-        changes = period_changes(events, identity, buckets)
-    else:
-        changes = presence_changes(events, identity, order, buckets)
-    query = (
-        changes
-        .writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return query
-
-
-def _presence_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.readStream.schema(like.schema).parquet(path)
-
-
-def line_delta_stream(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, settings: StreamSettings = StreamSettings()
-) -> DataFrame:
-    """Stage 2 for presence flips: signed joined-line rows from the three presence streams."""
-    n = settings.salts
-    c = customers.select("c_custkey", F.col("w").alias("w_c"), _copies("c_custkey", settings.hot_customers, n).alias("salt_c"))
-    o = orders.select(*ORDER_IDENTITY, F.col("w").alias("w_o"), _copies("o_orderkey", settings.hot_orders, n).alias("salt_o"))
-    l = lines.select(
-        *LINE_IDENTITY, F.col("w").alias("w_l"),
-        _spread("l_orderkey", settings.hot_orders, n, list(LINE_IDENTITY)).alias("salt_o"),
-    )
-    lo = l.join(o, (l["l_orderkey"] == o["o_orderkey"]) & (l["salt_o"] == o["salt_o"]), "inner").select(
-        *LINE_IDENTITY, *ORDER_IDENTITY[1:], "w_l", "w_o",
-        _spread("o_custkey", settings.hot_customers, n, list(LINE_IDENTITY)).alias("salt_c"),
-    )
-    loc = lo.join(c, (lo["o_custkey"] == c["c_custkey"]) & (lo["salt_c"] == c["salt_c"]), "inner")
-    w = (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int")
-    return loc.select(
-        *PAIR_COLUMNS, line_revenue().alias("revenue"), F.lit(None).cast("bigint").alias("seq"),
-        w.alias("w"), (w > 0).alias("entry"),
+def run_line_deltas(
+    spark: SparkSession, layout: StreamLayout, inputs: dict[str, DataFrame], params: ViewParams, order, settings: StreamSettings
+) -> None:
+    """Append to the delta table what all events available in ``inputs`` change."""
+    periods = JoinedPeriods(
+        spark, layout.events, layout.deltas, settings.hot_orders, settings.hot_customers, settings.salts, timed=order is log_order
     )
+    filters = {
+        "customer": (params.customer_filter(), CUSTOMER_IDENTITY),
+        "orders": (params.order_filter(), ORDER_IDENTITY),
+        "lineitem": (params.line_filter(), LINE_IDENTITY),
+    }
+    seq, event = order()
+    events = {
+        name: inputs[name].where(where).select(*identity, seq.alias("seq"), event.alias("event_id"), "op")
+        for name, (where, identity) in filters.items()
+    }
 
+    def apply(batch_id: int, batch: dict[str, DataFrame]) -> None:
+        periods.apply(batch_id, batch)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            periods.compact(batch_id)
 
-_OPEN = 2**62  # stands for "still current" when intersecting periods
-
+    follow_logs(layout.checkpoint("line_deltas"), events, apply, None)
 
-def _end(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(_OPEN).cast("bigint"))
 
+def follow_logs(root: str, logs: dict[str, DataFrame], apply: Callable[[int, dict[str, DataFrame]], None], every: str | None) -> None:
+    """Read several logs as one stream and hand each micro-batch to ``apply``, with its number and a frame per log.
 
-def line_period_delta_stream(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, settings: StreamSettings = StreamSettings()
-) -> DataFrame:
-    """Stage 2 for periods: entry and exit rows of every joined pair period."""
-    n = settings.salts
-    c = customers.select(
-        "c_custkey", F.col("valid_from").alias("c_from"), _end("valid_to").alias("c_to"), F.col("w").alias("w_c"),
-        _copies("c_custkey", settings.hot_customers, n).alias("salt_c"),
-    )
-    o = orders.select(
-        *ORDER_IDENTITY, F.col("valid_from").alias("o_from"), _end("valid_to").alias("o_to"), F.col("w").alias("w_o"),
-        _copies("o_orderkey", settings.hot_orders, n).alias("salt_o"),
-    )
-    l = lines.select(
-        *LINE_IDENTITY, F.col("valid_from").alias("l_from"), _end("valid_to").alias("l_to"), F.col("w").alias("w_l"),
-        _spread("l_orderkey", settings.hot_orders, n, list(LINE_IDENTITY)).alias("salt_o"),
-    )
-    lo = l.join(
-        o,
-        (l["l_orderkey"] == o["o_orderkey"]) & (l["salt_o"] == o["salt_o"])
-        & (F.greatest(l["l_from"], o["o_from"]) < F.least(l["l_to"], o["o_to"])),
-        "inner",
-    ).select(
-        *LINE_IDENTITY, *ORDER_IDENTITY[1:], "l_from", "l_to", "o_from", "o_to", "w_l", "w_o",
-        _spread("o_custkey", settings.hot_customers, n, list(LINE_IDENTITY)).alias("salt_c"),
-    )
-    loc = lo.join(
-        c,
-        (lo["o_custkey"] == c["c_custkey"]) & (lo["salt_c"] == c["salt_c"])
-        & (F.greatest(lo["l_from"], lo["o_from"], c["c_from"]) < F.least(lo["l_to"], lo["o_to"], c["c_to"])),
-        "inner",
-    )
-    start = F.greatest("l_from", "o_from", "c_from")
-    end = F.least("l_to", "o_to", "c_to")
-    w = (F.col("w_l") * F.col("w_o") * F.col("w_c")).cast("int")
-    edges = F.array(
-        F.struct(start.alias("seq"), w.alias("w"), F.lit(True).alias("entry")),
-        F.struct(F.when(end < F.lit(_OPEN), end).alias("seq"), (-w).alias("w"), F.lit(False).alias("entry")),
-    )
-    rows = loc.select(*PAIR_COLUMNS, line_revenue().alias("revenue"), F.inline(edges))
-    return rows.where(F.col("entry") | F.col("seq").isNotNull()).select(
-        *PAIR_COLUMNS, "revenue", "seq", "w", "entry"
-    )
+    ``every`` says how often to look for new files; then the query runs until it is
+    stopped. Without it, everything available is applied, and the next call goes on there.
+    """
+    marked = [log.withColumn("log", F.lit(name)) for name, log in logs.items()]
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
 
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read once, not once per log
+        apply(batch_id, {name: batch.where(F.col("log") == name).select(*log.columns) for name, log in logs.items()})
+        batch.unpersist()
 
-def run_line_deltas(
-    spark: SparkSession, layout: StreamLayout, schemas: dict[str, DataFrame], periods: bool, settings: StreamSettings
-) -> None:
-    join = line_period_delta_stream if periods else line_delta_stream
-    deltas = join(
-        _presence_stream(spark, layout.stage_one("customer"), schemas["customer"]),
-        _presence_stream(spark, layout.stage_one("orders"), schemas["orders"]),
-        _presence_stream(spark, layout.stage_one("lineitem"), schemas["lineitem"]),
-        settings,
-    )
-    query = (
-        deltas.writeStream.format("parquet")
-        .option("path", layout.deltas)
-        .option("checkpointLocation", layout.checkpoint("line_deltas"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    run_to_end(events.writeStream.foreachBatch(split).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start())
 
 
 def upsert_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -361,7 +231,7 @@ def group_totals_stream(deltas: DataFrame) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, layout: StreamLayout, delta_schema) -> None:
-    deltas = spark.readStream.schema(delta_schema).parquet(layout.deltas)
+    deltas = spark.readStream.schema(f"{delta_schema}, version bigint").parquet(layout.deltas)
     query = (
         group_totals_stream(deltas)
         .writeStream.foreachBatch(upsert_batch(layout.sink))
@@ -393,18 +263,6 @@ def live_view(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 # ---------------------------------------------------------------- whole runs
 
 
-def stage_one_schemas(spark: SparkSession, periods: bool) -> dict[str, DataFrame]:
-    """Empty frames with the stage-one tables' schemas (used to read them as streams)."""
-    tail = "valid_from bigint, valid_to bigint, w int" if periods else "w int"
-    specs = {
-        "customer": "c_custkey bigint, c_mktsegment string, ",
-        "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate date, o_shippriority int, ",
-        "lineitem": "l_orderkey bigint, l_linenumber int, l_extendedprice decimal(15,2), "
-        "l_discount decimal(15,2), l_shipdate date, ",
-    }
-    return {name: spark.createDataFrame([], spec + tail) for name, spec in specs.items()}
-
-
 DELTA_SCHEMA = (
     "l_orderkey bigint, l_linenumber int, l_extendedprice decimal(15,2), l_discount decimal(15,2), "
     "l_shipdate date, o_custkey bigint, o_orderdate date, o_shippriority int, revenue decimal(18,2), "
@@ -429,23 +287,7 @@ def run_view_from_streams(
     """
     layout = StreamLayout(root.rstrip("/"))
     settings = persisted_settings(spark, layout.root, settings)
-    buckets = settings.buckets
-    filters = {
-        "customer": (params.customer_filter(), CUSTOMER_IDENTITY),
-        "orders": (params.order_filter(), ORDER_IDENTITY),
-        "lineitem": (params.line_filter(), LINE_IDENTITY),
-    }
-    periods = order is log_order
-    # The three inputs' stage-one queries are independent: run them side by side.
-    started = [
-        start_stage_one(
-            inputs[name].where(where), identity, layout.stage_one(name), layout.checkpoint(f"stage1_{name}"), order, buckets
-        )
-        for name, (where, identity) in filters.items()
-    ]
-    for query in started:
-        run_to_end(query)
-    run_line_deltas(spark, layout, stage_one_schemas(spark, periods), periods, settings)
+    run_line_deltas(spark, layout, inputs, params, order, settings)
     run_totals(spark, layout, DELTA_SCHEMA)
     return layout
 

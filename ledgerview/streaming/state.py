@@ -5,11 +5,6 @@ redelivered copies may arrive in different batches. Each function keeps, per
 key, just enough to decide the key's state by commit order, and emits changes
 of that state:
 
-* ``presence_step``: per row identity, the last event seen and whether the row
-  is current; emits ``w = +1 / -1`` when presence flips. Over the life of the
-  query the emitted weights of an identity sum to 1 if its final state is current.
-* ``period_step``: per row identity, all its distinct events; emits every change
-  of its validity periods (``+1`` new period, ``-1`` retracted period).
 * ``normalization_step``: per row identity, all its distinct events; emits, for
   each event whose "changes the current rows" verdict flips, the new verdict.
 * ``duplicate_key_step``: per order key, all its distinct order events; emits,
@@ -18,8 +13,7 @@ of that state:
 ``by_identity`` runs a step for every identity of a hash bucket of identities,
 which is the grouping key of the stateful operator.
 
-Event order is a triple ``(ord_s, ord_n, ord_m)``: ``('', seq, event_id)`` for
-change logs, ``(file_name, line_no, 0)`` for text feeds. The steps work on
+Event order is a triple ``(ord_s, ord_n, ord_m)``: ``('', seq, event_id)``. The steps work on
 plain tuples (an identity holds few events) and leave identities without new
 events untouched.
 """
@@ -63,21 +57,6 @@ def _merged(stored: list[tuple], incoming: list[tuple]) -> list[tuple] | None:
     return sorted(stored + fresh, key=lambda e: (e[ORD_S], e[ORD_N], e[ORD_M]))
 
 
-def _periods_of(events: list[tuple]) -> set[tuple[int, int | None]]:
-    """Maximal current periods ``(valid_from, valid_to)`` of one identity's ordered events."""
-    found, start, current = set(), None, False
-    for e in events:
-        insert = e[IS_INSERT]
-        if insert and not current:
-            start = e[ORD_N]
-        elif current and not insert:
-            found.add((start, e[ORD_N]))
-        current = insert
-    if current:
-        found.add((start, None))
-    return found
-
-
 # ---------------------------------------------------------------- bucketed state
 
 ENTRY_STRUCT = T.StructType(
@@ -139,29 +118,6 @@ def by_identity(identity: Sequence[str], step, out_columns: Sequence[str], with_
     return fn
 
 
-def period_step(values, stored, version, incoming):
-    """One identity: merge events, emit ``(identity..., valid_from, valid_to, w)`` for changed periods."""
-    events = _merged(stored, incoming)
-    if events is None:
-        return None
-    before, after = _periods_of(stored), _periods_of(events)
-    rows = [(*values, f, t, 1) for f, t in after - before] + [(*values, f, t, -1) for f, t in before - after]
-    return events, version, rows
-
-
-def presence_step(values, stored, version, incoming):
-    """One identity: keep only its last event; emit ``(identity..., w)`` when presence flips."""
-    last = max(incoming, key=lambda r: (r[0], r[1], r[2]))
-    candidate = (str(last[0]), int(last[1]), int(last[2]))
-    was_present = bool(stored[0][IS_INSERT]) if stored else False
-    if stored and candidate <= (stored[0][ORD_S], stored[0][ORD_N], stored[0][ORD_M]):
-        return None
-    now_present = bool(last[4])
-    event = (*candidate, int(last[3]), now_present, "", now_present)
-    rows = [(*values, 1 if now_present else -1)] if now_present != was_present else []
-    return [event], version, rows
-
-
 def normalization_step(log_name: str):
     def step(values, stored, version, incoming):
         events = _merged(stored, incoming)
