@@ -36,7 +36,7 @@ from ledgerview.operators.changelog import is_insert
 from ledgerview.operators.joins import PAIR_COLUMNS, ViewParams
 from ledgerview.operators.profile import approx_heavy_hitters
 from ledgerview.plans.joined_periods import JoinedPeriods
-from ledgerview.plans.maintained import COMPACT_EVERY
+from ledgerview.plans.maintained import COMPACT_EVERY, together
 from ledgerview.sources.tables import CUSTOMER_IDENTITY, GROUP_KEY, LINE_IDENTITY, ORDER_IDENTITY
 from ledgerview.streaming import state as st
 
@@ -311,10 +311,11 @@ def log_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
     orders = spark.read.parquet(f"{base}/order_log.parquet")
     hot_orders = approx_heavy_hitters(lines, "l_orderkey", HOT_SHARE, HOT_SHARE / 10)
     hot_customers = approx_heavy_hitters(orders, "o_custkey", HOT_SHARE, HOT_SHARE / 10)
+    events, orders_found, customers_found = together(lines.count, hot_orders.collect, hot_customers.collect)
     return StreamSettings(
-        buckets=state_buckets_for(lines.count()),
-        hot_orders=tuple(sorted(r[0] for r in hot_orders.collect())),
-        hot_customers=tuple(sorted(r[0] for r in hot_customers.collect())),
+        buckets=state_buckets_for(events),
+        hot_orders=tuple(sorted(r[0] for r in orders_found)),
+        hot_customers=tuple(sorted(r[0] for r in customers_found)),
     )
 
 
