@@ -9,9 +9,9 @@ table partitioned by batch id (a replayed batch rewrites its own partition).
 
 From there the lines are decoded with the batch decoders; malformed lines go
 to a quarantine table through their own query, well-formed ones feed the same
-presence / join / totals stages as the change-log stream, ordered within a feed
+line-delta and totals queries as the change-log stream, ordered within a feed
 by ``(file_name, line_no)``. Re-reading a replayed stage-zero batch only repeats
-identical lines, which the presence stage and the quarantine reader absorb.
+identical lines, which the line deltas and the quarantine reader absorb.
 """
 
 from __future__ import annotations
