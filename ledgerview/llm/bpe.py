@@ -27,7 +27,8 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,11 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankMap:
-    """The vocabulary as a literal that higher-order functions can look tokens up in."""
+    """The vocabulary as a literal that higher-order functions can look tokens up in.
+
+    Every task gets its own copy of a literal for each place in the query that names it, and
+    this one takes megabytes. So the query names it once, and ``shared`` hands it to all look-ups.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
@@ -61,6 +66,16 @@ class RankMap:
         self.longest = max(map(len, ranks), default=1)
         self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
 
+    def shared(self, use: Callable[[RankMap], Column]) -> Column:
+        """``use(ranks)``, where all look-ups in ``ranks`` read one literal."""
+
+        def bound(slots: Column) -> Column:
+            ranks = copy(self)
+            ranks._slots = slots
+            return use(ranks)
+
+        return _let(self._slots, bound)
+
     def rank(self, token: Column) -> Column:
         """The token's rank, or null."""
         slot = F.xxhash64(token).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
@@ -71,13 +86,13 @@ def encode_piece(piece: Column, ranks: RankMap) -> Column:
     """The ids of a piece of text (not empty, a plain column) as ``array<int>``."""
     data = F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1")
 
-    def encode(data: Column) -> Column:
+    def encode(data: Column, ranks: RankMap) -> Column:
         # In parts, and where that fails with the whole piece as one part.
         steps = F.array(F.lit(_STEP), F.length(data))
         none = F.lit(None).cast("array<int>")
         return F.aggregate(steps, none, lambda ids, step: F.when(ids.isNotNull(), ids).otherwise(_encode_parts(data, step, ranks)))
 
-    return _let(data, encode)
+    return ranks.shared(lambda ranks: _let(data, lambda data: encode(data, ranks)))
 
 
 #: A part of a long piece begins this many bytes after the one before. Many patterns that repeat fit into it in whole numbers.

@@ -152,6 +152,10 @@ def recurring_templates(documents: DataFrame) -> DataFrame:
     return shared.where("first_doc != last_doc").select(F.explode("templates").alias("template"), "first_doc")
 
 
+#: Documents whose lines are cut at a time, so that few texts are held twice.
+_CUT_ROWS = 512
+
+
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """The documents, with their own columns, without lines whose template an earlier document has."""
     repeated = recurring_templates(documents)
@@ -159,11 +163,11 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
         _lines(documents, with_tokens=False).join(repeated, "template").where("doc_id != first_doc")
         .groupBy("row", "doc_id").agg(F.collect_set("line").alias("dropped"))
     )
-    whole = documents.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "doc_id")
-    matched = whole.join(dropped, ["row", "doc_id"], "left").select("doc", F.col("doc.text").alias("text"), "dropped")
+    whole = documents.select(F.struct("*").dropFields("text").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row"), "doc_id")
+    matched = whole.join(dropped, ["row", "doc_id"], "left").select("doc", "text", "dropped")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (given.slice(first, _CUT_ROWS) for given in batches for first in range(0, len(given), _CUT_ROWS)):
             texts = batch.column("text").to_pylist()
             for n, lines in enumerate(batch.column("dropped")):
                 if lines.is_valid:

@@ -104,6 +104,12 @@ def test_byte_pairs_match_the_tokenizer_library(documents, texts):
     assert bpe.encode_documents(documents.where("false"), ranks).count() == 0
 
 
+def test_encoding_names_the_vocabulary_once(spark):
+    """Every place that names it would cost each task another copy."""
+    ranks = bpe.RankMap({bytes([b]): b for b in range(256)} | {b"ab": 256})
+    assert str(bpe.encode_piece(F.col("piece"), ranks)).count("from_json") == 1
+
+
 def test_very_long_words(spark):
     """Made-up words without a break: random letters, repeated patterns, one script of several bytes, and white space."""
     draw = random.Random(4)
